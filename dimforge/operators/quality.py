@@ -19,19 +19,24 @@ from pyspark.sql import functions as F
 REPORT_COLUMNS = ("check_name", "table_name", "observed", "passed")
 
 
-def equals(expected: int) -> Callable[[Column], Column]:
-    return lambda observed: observed == F.lit(expected)
+def _value(v) -> Column:
+    return v if isinstance(v, Column) else F.lit(v)
+
+
+def equals(expected) -> Callable[[Column], Column]:
+    """Observed equals ``expected`` (a number or a scalar Column)."""
+    return lambda observed: observed == _value(expected)
 
 
 def is_zero(observed: Column) -> Column:
     return observed == F.lit(0)
 
 
-def within(lo: float, hi: float, *, closed: bool = True) -> Callable[[Column], Column]:
+def within(lo, hi, *, closed: bool = True) -> Callable[[Column], Column]:
     """Band test: ``lo <= x <= hi`` when closed, ``lo < x < hi`` when open."""
     if closed:
-        return lambda observed: (observed >= F.lit(lo)) & (observed <= F.lit(hi))
-    return lambda observed: (observed > F.lit(lo)) & (observed < F.lit(hi))
+        return lambda observed: (observed >= _value(lo)) & (observed <= _value(hi))
+    return lambda observed: (observed > _value(lo)) & (observed < _value(hi))
 
 
 @dataclass(frozen=True)
@@ -76,11 +81,11 @@ def range_rule(
     return count_where(check_name, table_name, pred)
 
 
-def row_count_rule(check_name: str, table_name: str, expected: int) -> Rule:
+def row_count_rule(check_name: str, table_name: str, expected) -> Rule:
     return Rule(check_name, table_name, F.count(F.lit(1)), equals(expected))
 
 
-def distinct_count_rule(check_name: str, table_name: str, col: str, expected: int) -> Rule:
+def distinct_count_rule(check_name: str, table_name: str, col: str, expected) -> Rule:
     return Rule(check_name, table_name, F.count_distinct(F.col(col)), equals(expected))
 
 
