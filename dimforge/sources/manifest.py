@@ -4,35 +4,33 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql.types import StructType
-
-# Declared schemas of the seven raw extracts, as they arrive. Extract dates are
+# Declared schemas (DDL) of the seven raw extracts, as they arrive. Extract dates are
 # text in several spellings and are parsed in staging; integer keys are 64-bit.
-RAW_SCHEMAS: dict[str, StructType] = {
-    "customers": StructType.fromDDL(
+RAW_SCHEMAS: dict[str, str] = {
+    "customers": (
         "customer_id bigint, name string, location_city string, location_country string, "
         "generation_date string, batch_number int"
     ),
-    "providers": StructType.fromDDL(
+    "providers": (
         "provider_id bigint, name string, location_city string, location_country string, "
         "generation_date string, batch_number int"
     ),
-    "raw_materials": StructType.fromDDL(
+    "raw_materials": (
         "raw_material_id bigint, name string, generation_date string, batch_number int"
     ),
-    "ingredients": StructType.fromDDL(
+    "ingredients": (
         "ingredient_id bigint, name string, chemical_formula string, weight_in_grams double, "
         "cost_per_gram double, provider_id bigint, generation_date string, batch_number int"
     ),
-    "flavours": StructType.fromDDL(
+    "flavours": (
         "flavour_id bigint, name string, description string, generation_date string, batch_number int"
     ),
-    "recipes": StructType.fromDDL(
+    "recipes": (
         "recipe_id string, raw_material_id bigint, raw_material_ratio double, flavour_id bigint, "
         "flavour_ratio double, ingredient_id bigint, ingredient_ratio double, heat_process string, "
         "yield double, generation_date string, batch_number int"
     ),
-    "sales_transactions": StructType.fromDDL(
+    "sales_transactions": (
         "transaction_id bigint, customer_id bigint, flavour_id bigint, quantity_liters bigint, "
         "transaction_date date, transaction_country string, transaction_town string, "
         "postal_code string, amount_dollar double, generation_date string, batch_number int"
@@ -49,7 +47,7 @@ class SourceSpec:
     format: str = "parquet"
 
     @property
-    def schema(self) -> StructType:
+    def schema(self) -> str:
         return RAW_SCHEMAS[self.name]
 
     def path(self, source_dir: str) -> str:
