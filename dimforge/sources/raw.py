@@ -22,7 +22,8 @@ def read_csv_source(
     """Read a delimited file with a header row.
 
     Fields may be quoted; a quoted field may hold the delimiter, and two
-    double quotes inside it stand for one. Lines may end in CRLF. With a
+    double quotes inside it stand for one. Lines may end in CRLF, and a line
+    break inside a quoted field is read as a single newline. With a
     declared schema nothing is inferred, so text such as ``00123`` keeps its
     zeros when declared as string; without one every column is read as text.
     Malformed rows fail the read instead of being silently dropped.
