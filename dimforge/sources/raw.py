@@ -18,6 +18,7 @@ def read_csv_source(
     *,
     delimiter: str = ",",
     encoding: str = "UTF-8",
+    null_value: str = "",
 ) -> DataFrame:
     """Read a delimited file with a header row.
 
@@ -27,6 +28,10 @@ def read_csv_source(
     declared schema nothing is inferred, so text such as ``00123`` keeps its
     zeros when declared as string; without one every column is read as text.
     Malformed rows fail the read instead of being silently dropped.
+
+    By default an empty field is NULL. Files that mark NULL explicitly (for
+    example ``\\N``) pass it as ``null_value``; a quoted empty field then
+    reads as empty text.
     """
     reader = (
         spark.read.option("header", True)
@@ -38,6 +43,7 @@ def read_csv_source(
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", null_value)
     )
     if schema is not None:
         reader = reader.schema(schema)
