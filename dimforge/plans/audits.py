@@ -75,25 +75,26 @@ def late_sales(stg_sales: DataFrame) -> DataFrame:
     The sales are read once into a (batch, date) histogram, whose size is
     bounded by batches times calendar days; every later step runs on that
     histogram. The running maximum over earlier batches is a window over one
-    row per batch.
+    row per batch, joined back to the histogram for the final per-batch sums.
     """
     hist = stg_sales.groupBy("batch_number", "transaction_date").agg(F.count(F.lit(1)).alias("n"))
-    per_batch = hist.groupBy("batch_number").agg(
-        F.sum("n").cast("bigint").alias("rows"), F.max("transaction_date").alias("max_date")
-    )
     earlier = Window.orderBy("batch_number").rowsBetween(Window.unboundedPreceding, -1)
-    covered = per_batch.withColumn("covered_until", F.max("max_date").over(earlier))
-    late = (
-        hist.join(covered.select("batch_number", "covered_until"), "batch_number")
+    covered = (
+        hist.groupBy("batch_number")
+        .agg(F.max("transaction_date").alias("batch_max"))
+        .select("batch_number", F.max("batch_max").over(earlier).alias("covered_until"))
+    )
+    date, until = F.col("transaction_date"), F.col("covered_until")
+    return (
+        hist.join(covered, "batch_number")
         .groupBy("batch_number")
         .agg(
-            F.sum(F.when(F.col("transaction_date") <= F.col("covered_until"), F.col("n")).otherwise(0))
-            .cast("bigint")
-            .alias("late_rows")
+            F.sum("n").cast("bigint").alias("rows"),
+            F.max(date).alias("max_date"),
+            F.max(until).alias("covered_until"),
+            F.sum(F.when(date <= until, F.col("n")).otherwise(0)).cast("bigint").alias("late_rows"),
         )
-    )
-    return covered.join(late, "batch_number").select(
-        F.col("batch_number").cast("int"), "rows", "max_date", "covered_until", "late_rows"
+        .select(F.col("batch_number").cast("int"), "rows", "max_date", "covered_until", "late_rows")
     )
 
 

@@ -56,14 +56,10 @@ def ingest_raw(
     spark: SparkSession, source_dir: str, store: LayerStore, manifest: Iterable[SourceSpec] = MANIFEST
 ) -> list[tuple[str, bool, int | None]]:
     """Copy every present source unchanged into the raw layer; report missing ones and load the rest."""
-    results = []
-    for spec in manifest:
-        if not source_exists(spark, spec, source_dir):
-            results.append((spec.name, False, None))
-            continue
-        rows = store.write("raw", spec.name, read_source(spark, spec, source_dir))
-        results.append((spec.name, True, rows))
-    return results
+    specs = list(manifest)
+    present = {spec.name: read_source(spark, spec, source_dir) for spec in specs if source_exists(spark, spec, source_dir)}
+    counts = store.write_all("raw", present)
+    return [(spec.name, spec.name in counts, counts.get(spec.name)) for spec in specs]
 
 
 def _stored(store: LayerStore, layer: str, spark: SparkSession) -> dict[str, DataFrame]:
@@ -79,7 +75,7 @@ def _stored(store: LayerStore, layer: str, spark: SparkSession) -> dict[str, Dat
 def build_layer(store: LayerStore, layer: str, inputs: dict[str, DataFrame]) -> dict[str, int]:
     """Build and write every table of ``layer`` from already stored input tables."""
     w = Warehouse(store.spark, inputs)
-    return {name: store.write(layer, name, w.table(name)) for name in LAYERS[layer]}
+    return store.write_all(layer, {name: w.table(name) for name in LAYERS[layer]})
 
 
 def build_staging(store: LayerStore) -> dict[str, int]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -46,3 +48,16 @@ class LayerStore:
 
     def read(self, layer: str, table: str) -> DataFrame:
         return read_table(self.spark, self.path(layer, table))
+
+    def write_all(self, layer: str, tables: Mapping[str, DataFrame], parallelism: int = 4) -> dict[str, int]:
+        """Write independent tables of one layer as concurrent Spark jobs.
+
+        Each write is its own job with its own tasks; running a few at once
+        keeps the cluster busy while small tables finish and large ones
+        still spread over every executor.
+        """
+        if parallelism <= 1 or len(tables) <= 1:
+            return {name: self.write(layer, name, df) for name, df in tables.items()}
+        with ThreadPoolExecutor(max_workers=min(parallelism, len(tables))) as pool:
+            futures = {name: pool.submit(self.write, layer, name, df) for name, df in tables.items()}
+            return {name: f.result() for name, f in futures.items()}

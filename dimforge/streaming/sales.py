@@ -24,14 +24,20 @@ def sales_line_stream(
     spark: SparkSession,
     folder: str,
     *,
-    file_glob: str = "sales_transactions*.parquet",
+    name_glob: str = "sales_transactions*",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Raw sales lines read as an append-only stream of Parquet files, with the declared schema."""
-    reader = spark.readStream.schema(RAW_SCHEMAS["sales_transactions"]).option("pathGlobFilter", file_glob)
+    """Raw sales lines read as an append-only stream of Parquet files, with the declared schema.
+
+    Every entry of ``folder`` matching ``name_glob`` is a source: a single
+    ``sales_transactions.parquet`` file, a directory of that name holding
+    part files, or files that keep landing next to it
+    (``sales_transactions-0042.parquet``). Each file is read exactly once.
+    """
+    reader = spark.readStream.schema(RAW_SCHEMAS["sales_transactions"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name_glob}")
 
 
 def sales_fact_stream(lines: DataFrame) -> DataFrame:
