@@ -91,3 +91,17 @@ def test_calendar_attributes(spark):
     assert date_dimension(spark, "2023-01-01", "2025-12-31").count() == 1096
     with pytest.raises(ValueError):
         date_dimension(spark, "2021-03-02", "2021-03-01")
+
+
+def test_round_whole_matches_decimal_rounding(spark):
+    from dimforge.functions.numeric import round_whole
+
+    tricky = [0.5, -0.5, 1.5, 2.5, -2.5, 0.49999999999999994, -0.49999999999999994, 100.49999999999999, 267.5, -0.4]
+    tricky += [4503599627370495.5, 1e300, -1e300, 0.0, -0.0, None]
+    df = spark.createDataFrame([(x,) for x in tricky], "x double").union(
+        spark.range(20000).select(((F.rand(11) - 0.5) * 2e6).alias("x"))
+    ).union(spark.range(20000).select((F.floor((F.rand(5) - 0.5) * 4e5) / 200).alias("x")))
+    diff = df.where(~F.round("x", 0).eqNullSafe(round_whole("x")))
+    assert diff.count() == 0
+    zeros = {r[0] for r in df.select(round_whole("x").cast("string")).where("x > -0.5 and x < 0.5").collect()}
+    assert zeros == {"0.0"}
