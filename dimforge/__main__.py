@@ -18,6 +18,11 @@ from pyspark.sql import SparkSession
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="dimforge", description=__doc__.split("\n\n")[0])
+    p.add_argument(
+        "--keep-shuffle-settings",
+        action="store_true",
+        help="do not size shuffle partitions from the volume of the sources",
+    )
     sub = p.add_subparsers(dest="command", required=True)
 
     b = sub.add_parser("build", help="raw -> staging -> intermediate -> marts, then the quality gate")
@@ -41,6 +46,10 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"dimforge-{args.command}").getOrCreate()
+    if not args.keep_shuffle_settings:
+        from dimforge.sources.sizing import size_shuffles
+
+        size_shuffles(spark, args.source_dir)
 
     if args.command == "build":
         from dimforge.plans.warehouse import QualityGateError, build_warehouse

@@ -42,3 +42,15 @@ def test_layer_write_replaces_instead_of_appending(spark, scratch):
 
 def test_source_spec_paths():
     assert SourceSpec("customers", "customers.parquet").path("/data/") == "/data/customers.parquet"
+
+
+def test_shuffle_sizing_from_source_bytes(spark, sf001):
+    from dimforge.sources.sizing import MB, plan_shuffle_partitions, source_bytes
+
+    total = source_bytes(spark, sf001)
+    on_disk = sum(os.path.getsize(f"{sf001}/{n}.parquet") for n in (
+        "customers", "providers", "raw_materials", "ingredients", "flavours", "recipes", "sales_transactions"))
+    assert total == on_disk
+    assert plan_shuffle_partitions(100 * 1024**4, target_bytes=256 * MB) == 200_000
+    assert plan_shuffle_partitions(10 * 1024**3, target_bytes=256 * MB) == 80
+    assert plan_shuffle_partitions(1024, minimum=8) == 8
