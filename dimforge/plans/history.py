@@ -13,8 +13,8 @@ from dimforge.operators.scd2 import history_versions
 def flavour_history_all_batches(stg_flavours: DataFrame) -> DataFrame:
     """Flavour description versions across all batches; flavours seen in one batch are kept.
 
-    Per (flavour, batch) the row with the latest date (NULL last) and then the
-    smallest description (NULL last) stands for the batch. A change to or
+    Per (flavour, batch) the row with the latest date (NULL last), then the
+    smallest description and name (NULL last) stands for the batch. A change to or
     from NULL opens a version.
     """
     versions = history_versions(
@@ -24,7 +24,11 @@ def flavour_history_all_batches(stg_flavours: DataFrame) -> DataFrame:
         tracked=["flavour_description"],
         effective="generation_date",
         carried=["flavour_name"],
-        pick_order=[F.col("generation_date").desc_nulls_last(), F.col("flavour_description").asc_nulls_last()],
+        pick_order=[
+            F.col("generation_date").desc_nulls_last(),
+            F.col("flavour_description").asc_nulls_last(),
+            F.col("flavour_name").asc_nulls_last(),
+        ],
     )
     return versions.select(
         surrogate_key("flavour_id", "valid_from", "source_batch_number").alias("flavour_scd_key"),

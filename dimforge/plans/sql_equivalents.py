@@ -286,7 +286,8 @@ FLAVOUR_SCD2_ALL_BATCHES = f"""
 WITH k AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY flavour_id, batch_number
-             ORDER BY generation_date DESC NULLS LAST, flavour_description ASC NULLS LAST) AS rn
+             ORDER BY generation_date DESC NULLS LAST, flavour_description ASC NULLS LAST,
+                      flavour_name ASC NULLS LAST) AS rn
     FROM ({STG_FLAVOURS})) WHERE rn = 1),
 m AS (
   SELECT *, lag(batch_number) OVER w IS NULL

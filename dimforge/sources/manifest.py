@@ -45,6 +45,8 @@ class SourceSpec:
     name: str
     file: str
     format: str = "parquet"
+    # Text that stands for NULL in a CSV file; an empty field by default.
+    null_value: str = ""
 
     @property
     def schema(self) -> str:
@@ -59,9 +61,9 @@ def parquet_manifest() -> tuple[SourceSpec, ...]:
     return tuple(SourceSpec(name, f"{name}.parquet") for name in RAW_SCHEMAS)
 
 
-def csv_manifest() -> tuple[SourceSpec, ...]:
-    """The seven sources delivered as ``<name>.csv`` files."""
-    return tuple(SourceSpec(name, f"{name}.csv", "csv") for name in RAW_SCHEMAS)
+def csv_manifest(null_value: str = "") -> tuple[SourceSpec, ...]:
+    """The seven sources delivered as ``<name>.csv`` files (or folders of CSV parts)."""
+    return tuple(SourceSpec(name, f"{name}.csv", "csv", null_value) for name in RAW_SCHEMAS)
 
 
 MANIFEST: tuple[SourceSpec, ...] = parquet_manifest()

@@ -19,6 +19,7 @@ def read_csv_source(
     delimiter: str = ",",
     encoding: str = "UTF-8",
     null_value: str = "",
+    infer_types: bool = False,
 ) -> DataFrame:
     """Read a delimited file with a header row.
 
@@ -26,7 +27,9 @@ def read_csv_source(
     double quotes inside it stand for one. Lines may end in CRLF, and a line
     break inside a quoted field is read as a single newline. With a
     declared schema nothing is inferred, so text such as ``00123`` keeps its
-    zeros when declared as string; without one every column is read as text.
+    zeros when declared as string; without one every column is read as text,
+    unless ``infer_types`` asks Spark to sample the file for types (for
+    unknown files; it costs an extra pass and turns ``00123`` into 123).
     Malformed rows fail the read instead of being silently dropped.
 
     By default an empty field is NULL. Files that mark NULL explicitly (for
@@ -47,6 +50,8 @@ def read_csv_source(
     )
     if schema is not None:
         reader = reader.schema(schema)
+    elif infer_types:
+        reader = reader.option("inferSchema", True)
     return reader.csv(path)
 
 
@@ -54,7 +59,7 @@ def read_source(spark: SparkSession, spec: SourceSpec, source_dir: str) -> DataF
     """Read one source of the manifest from ``source_dir``."""
     path = spec.path(source_dir)
     if spec.format == "csv":
-        return read_csv_source(spark, path, spec.schema)
+        return read_csv_source(spark, path, spec.schema, null_value=spec.null_value)
     return spark.read.format(spec.format).load(path)
 
 

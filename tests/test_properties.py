@@ -54,3 +54,30 @@ def test_two_batch_history_invariants(spark, ids, b1, b2):
     assert continuity_check(dim).collect()[0].observed == 0
     assert dim.select("flavour_id").distinct().count() == len(ids)
     assert dim.select("flavour_scd_key").distinct().count() == dim.count()
+
+
+@SETTINGS
+@given(
+    rows=st.lists(
+        st.tuples(st.integers(1, 6), descriptions, st.integers(1, 4)), min_size=1, max_size=40
+    )
+)
+def test_all_batch_history_invariants(spark, rows):
+    from dimforge.plans.history import flavour_history_all_batches
+
+    # Dates rise with the batch, so versions of a flavour never overlap.
+    data = [(i, "n", d, dt.date(2024, b, 1), b) for i, d, b in rows]
+    hist = flavour_history_all_batches(spark.createDataFrame(data, FLAV))
+    dim = hist.drop("source_batch_number")
+    assert one_current_check(dim).collect()[0].observed == 0
+    assert continuity_check(dim).collect()[0].observed == 0
+    assert {r.check_name: r.observed for r in evaluate_rules(dim, validity_rules()).collect()} == {
+        "closed_has_valid_to": 0,
+        "current_open": 0,
+    }
+    # Exactly one current version per flavour seen, and no two consecutive versions alike.
+    assert hist.where("is_current").count() == len({i for i, _, _ in rows})
+    versions = sorted((r.flavour_id, r.source_batch_number, r.flavour_description) for r in hist.collect())
+    for (a, _, da), (b, _, db) in zip(versions, versions[1:]):
+        if a == b:
+            assert da != db

@@ -54,3 +54,13 @@ def test_shuffle_sizing_from_source_bytes(spark, sf001):
     assert plan_shuffle_partitions(100 * 1024**4, target_bytes=256 * MB) == 200_000
     assert plan_shuffle_partitions(10 * 1024**3, target_bytes=256 * MB) == 80
     assert plan_shuffle_partitions(1024, minimum=8) == 8
+
+
+def test_csv_type_inference_for_unknown_files(spark, scratch):
+    path = os.path.join(scratch, "unknown.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("id,price,label\n1,2.5,a\n2,3.0,b\n")
+    inferred = read_csv_source(spark, path, infer_types=True)
+    assert [f.dataType.simpleString() for f in inferred.schema.fields] == ["int", "double", "string"]
+    as_text = read_csv_source(spark, path)
+    assert {f.dataType.simpleString() for f in as_text.schema.fields} == {"string"}

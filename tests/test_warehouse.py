@@ -70,3 +70,31 @@ def test_suite_gate_passes_with_matching_expectations_on_clean_marts(spark, sf00
     assert rows["row_count_dim_customers"].passed and rows["distinct_flavours"].passed
     assert rows["zero_amount"].passed and rows["ingredient_without_provider"].passed
     assert not rows["primary_key_fct_sales_transactions"].passed
+
+
+def test_csv_deliveries_build_the_same_marts(spark, sf001, scratch):
+    from dimforge.plans.graph import Warehouse
+    from dimforge.plans.warehouse import build_intermediate, build_marts
+    from dimforge.sources.manifest import csv_manifest
+
+    csv_dir = os.path.join(scratch, "csv")
+    for name in LAYERS["raw"]:
+        (
+            spark.read.parquet(f"{sf001}/{name}.parquet")
+            .write.option("header", True)
+            .option("escape", '"')
+            .option("nullValue", "\\N")
+            .option("lineSep", "\r\n")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(os.path.join(csv_dir, f"{name}.csv"))
+        )
+    store = LayerStore(spark, os.path.join(scratch, "wh"))
+    loaded = ingest_raw(spark, csv_dir, store, csv_manifest(null_value="\\N"))
+    assert all(ok for _, ok, _ in loaded)
+    build_staging(store)
+    build_intermediate(store)
+    build_marts(store)
+    w = Warehouse.from_folder(spark, sf001)
+    for t in LAYERS["marts"]:
+        assert_same_rows(store.read("marts", t).collect(), w.table(t).collect())
