@@ -12,7 +12,9 @@ and incoming rows. Because "first under a total order" is associative,
 commutative and idempotent, the final table does not depend on how batches
 are split, and re-applying a batch cannot change it.
 
-Each merge rewrites the table (copy-on-write) with one shuffle on the key.
+Each merge writes a new snapshot (copy-on-write). Only the batch and the
+stored rows sharing its keys are shuffled and ranked; the other stored rows
+are read and written once.
 """
 
 from __future__ import annotations
@@ -31,9 +33,26 @@ LOG_SCHEMA = "version int, batch_number int, rows bigint"
 
 
 def merge_latest(stored: DataFrame | None, incoming: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Per key, the first row under ``order`` among stored and incoming rows."""
-    rows = incoming if stored is None else stored.unionByName(incoming)
-    return latest_per_key(rows, keys, order)
+    """Per key, the first row under ``order`` among stored and incoming rows.
+
+    Only keys present in the batch compete: stored rows are split by a join
+    against the batch's distinct keys -- a broadcast when adaptive execution
+    measures them small, as for a typical batch -- so untouched stored rows
+    are neither shuffled nor sorted, just carried into the new snapshot.
+    """
+    if stored is None:
+        return latest_per_key(incoming, keys, order)
+    touched = incoming.select(*[F.col(k).alias(f"__t_{k}") for k in keys]).distinct()
+    touched = touched.withColumn("__touched", F.lit(True))
+    cond = None
+    for k in keys:
+        c = stored[k].eqNullSafe(touched[f"__t_{k}"])
+        cond = c if cond is None else cond & c
+    marked = stored.join(touched, cond, "left").drop(*[f"__t_{k}" for k in keys])
+    untouched = marked.where(F.col("__touched").isNull()).drop("__touched")
+    competing = marked.where(F.col("__touched")).drop("__touched")
+    winners = latest_per_key(competing.unionByName(incoming), keys, order)
+    return untouched.unionByName(winners)
 
 
 @dataclass(frozen=True)

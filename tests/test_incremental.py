@@ -61,3 +61,13 @@ def test_sales_merge_keeps_corrected_amount_and_collapses_repeats(spark, scratch
     got = {r.transaction_id: (r.amount_dollars, r.transaction_country) for r in incremental.stored_sales(table).collect()}
     assert got == {1: (90.0, "FRANCE"), 2: (50.0, "FRANCE"), 3: (0.0, "FRANCE")}
     assert incremental.upsert_sales(table, sales.where(F.col("batch_number") == 2)) == []
+
+
+def test_merge_with_null_keys_and_untouched_rows(spark):
+    from dimforge.operators.merge import merge_latest
+
+    schema = "k bigint, v bigint"
+    stored = spark.createDataFrame([(1, 10), (2, 20), (None, 5)], schema)
+    incoming = spark.createDataFrame([(2, 25), (None, 7), (3, 30)], schema)
+    merged = merge_latest(stored, incoming, ["k"], [F.col("v").desc()])
+    assert sorted(merged.collect(), key=lambda r: (r.k is None, r.k or 0)) == [(1, 10), (2, 25), (3, 30), (None, 7)]
