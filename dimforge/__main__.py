@@ -1,6 +1,6 @@
 """Command line: build the warehouse, run one report, or merge extract batches.
 
-    python -m dimforge build SOURCE_DIR TARGET_DIR [--record-only]
+    python -m dimforge build SOURCE_DIR TARGET_DIR [--record-only] [--csv [--null-value TEXT]]
     python -m dimforge report NAME SOURCE_DIR [--out PATH] [--show N]
     python -m dimforge upsert {customers,sales} SOURCE_DIR STORE_DIR
 
@@ -29,6 +29,8 @@ def _parser() -> argparse.ArgumentParser:
     b.add_argument("source_dir")
     b.add_argument("target_dir")
     b.add_argument("--record-only", action="store_true", help="write the gate report but do not fail the run")
+    b.add_argument("--csv", action="store_true", help="sources arrive as <name>.csv files or folders")
+    b.add_argument("--null-value", default="", help="text that stands for NULL in CSV sources")
 
     r = sub.add_parser("report", help="run one job by name")
     r.add_argument("name")
@@ -54,10 +56,14 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "build":
         from dimforge.plans.warehouse import QualityGateError, build_warehouse
         from dimforge.sources.layers import LayerStore
+        from dimforge.sources.manifest import MANIFEST, csv_manifest
 
         store = LayerStore(spark, args.target_dir)
+        manifest = csv_manifest(args.null_value) if args.csv else MANIFEST
         try:
-            result = build_warehouse(spark, args.source_dir, store, enforce_gate=not args.record_only)
+            result = build_warehouse(
+                spark, args.source_dir, store, enforce_gate=not args.record_only, manifest=manifest
+            )
         except QualityGateError as failure:
             print(failure, file=sys.stderr)
             return 1

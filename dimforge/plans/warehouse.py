@@ -62,7 +62,7 @@ def ingest_raw(
     return [(spec.name, spec.name in counts, counts.get(spec.name)) for spec in specs]
 
 
-def _stored(store: LayerStore, layer: str, spark: SparkSession) -> dict[str, DataFrame]:
+def _stored(store: LayerStore, layer: str) -> dict[str, DataFrame]:
     tables = {}
     for name in LAYERS[layer]:
         try:
@@ -79,11 +79,11 @@ def build_layer(store: LayerStore, layer: str, inputs: dict[str, DataFrame]) ->
 
 
 def build_staging(store: LayerStore) -> dict[str, int]:
-    return build_layer(store, "staging", _stored(store, "raw", store.spark))
+    return build_layer(store, "staging", _stored(store, "raw"))
 
 
 def build_intermediate(store: LayerStore) -> dict[str, int]:
-    staged = _stored(store, "staging", store.spark)
+    staged = _stored(store, "staging")
     counts = build_layer(store, "intermediate", staged)
     stats = analytics.flavour_change_stats(store.read("intermediate", "int_flavours_scd2"))
     store.write("reports", "scd2_change_stats", stats)
@@ -91,7 +91,7 @@ def build_intermediate(store: LayerStore) -> dict[str, int]:
 
 
 def build_marts(store: LayerStore) -> dict[str, int]:
-    inputs = {**_stored(store, "staging", store.spark), **_stored(store, "intermediate", store.spark)}
+    inputs = {**_stored(store, "staging"), **_stored(store, "intermediate")}
     return build_layer(store, "marts", inputs)
 
 
@@ -99,7 +99,7 @@ def stored_warehouse(store: LayerStore) -> Warehouse:
     """A warehouse whose tables are the ones stored in every layer."""
     tables: dict[str, DataFrame] = {}
     for layer in LAYERS:
-        tables.update(_stored(store, layer, store.spark))
+        tables.update(_stored(store, layer))
     return Warehouse(store.spark, tables)
 
 
@@ -121,15 +121,18 @@ def build_warehouse(
     *,
     expect: quality.Expectations | None = None,
     enforce_gate: bool = True,
+    manifest: Iterable[SourceSpec] = MANIFEST,
 ) -> BuildResult:
     """Raw load, staging, intermediate and marts in order, then the quality gate.
 
     With ``enforce_gate`` a failed rule raises :class:`QualityGateError`
     naming the failed rules; the tables already written stay in place. A
-    missing source fails the staging step, which names it.
+    missing source fails the staging step, which names it. ``manifest``
+    says where and in which format the sources arrive (Parquet by default,
+    see :func:`dimforge.sources.manifest.csv_manifest` for CSV deliveries).
     """
     counts: dict[tuple[str, str], int] = {}
-    for name, loaded, rows in ingest_raw(spark, source_dir, store):
+    for name, loaded, rows in ingest_raw(spark, source_dir, store, manifest):
         if loaded:
             counts[("raw", name)] = rows
     for layer, step in (("staging", build_staging), ("intermediate", build_intermediate), ("marts", build_marts)):
