@@ -60,6 +60,8 @@ def two_snapshot_versions(
     *,
     old_batch: int = 1,
     new_batch: int = 2,
+    null_safe: bool = False,
+    keep_unmatched: bool = False,
 ) -> DataFrame:
     """SCD2 versions from an old and a new snapshot of a dimension.
 
@@ -70,6 +72,10 @@ def two_snapshot_versions(
     come from the old row. All versions of a pair come out of one projection
     (an ``inline`` of one or two structs), so the pair is computed once.
 
+    Opt-in variations: ``null_safe`` counts a change to or from NULL as a
+    change; ``keep_unmatched`` keeps keys found in one snapshot only, as one
+    open version from that snapshot (carried columns from that row).
+
     Output: key, carried columns, tracked, valid_from, valid_to, is_current,
     source_batch_number.
     """
@@ -78,9 +84,16 @@ def two_snapshot_versions(
         *[F.col(c).alias(f"__old_{c}") for c in carried],
         F.col(tracked).alias("__old_value"),
         F.col(effective).alias("__old_from"),
+        F.lit(True).alias("__in_old"),
     )
-    n = new.select(key, F.col(tracked).alias("__new_value"), F.col(effective).alias("__new_from"))
-    pairs = o.join(n, key, "inner")
+    n = new.select(
+        key,
+        *[F.col(c).alias(f"__new_{c}") for c in carried],
+        F.col(tracked).alias("__new_value"),
+        F.col(effective).alias("__new_from"),
+        F.lit(True).alias("__in_new"),
+    )
+    pairs = o.join(n, key, "full" if keep_unmatched else "inner")
 
     def version(value: str, valid_from: str, valid_to: Column, current: bool, batch: int) -> Column:
         return F.struct(
@@ -91,17 +104,24 @@ def two_snapshot_versions(
             F.lit(batch).cast("int").alias("source_batch_number"),
         )
 
-    is_change = changed(F.col("__old_value"), F.col("__new_value"))
-    versions = F.when(
-        is_change,
-        F.array(
-            version("__old_value", "__old_from", F.col("__new_from"), False, old_batch),
-            version("__new_value", "__new_from", F.lit(None), True, new_batch),
-        ),
-    ).otherwise(F.array(version("__old_value", "__old_from", F.lit(None), True, old_batch)))
+    in_old = F.col("__in_old").isNotNull()
+    in_new = F.col("__in_new").isNotNull()
+    is_change = in_old & in_new & changed(F.col("__old_value"), F.col("__new_value"), null_safe=null_safe)
+    old_open = F.array(version("__old_value", "__old_from", F.lit(None), True, old_batch))
+    versions = (
+        F.when(
+            is_change,
+            F.array(
+                version("__old_value", "__old_from", F.col("__new_from"), False, old_batch),
+                version("__new_value", "__new_from", F.lit(None), True, new_batch),
+            ),
+        )
+        .when(in_old, old_open)
+        .otherwise(F.array(version("__new_value", "__new_from", F.lit(None), True, new_batch)))
+    )
     return pairs.select(
         key,
-        *[F.col(f"__old_{c}").alias(c) for c in carried],
+        *[F.when(in_old, F.col(f"__old_{c}")).otherwise(F.col(f"__new_{c}")).alias(c) for c in carried],
         F.inline(versions),
     )
 

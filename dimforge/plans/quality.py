@@ -251,20 +251,30 @@ def known_orphan_checks(w: Warehouse, ingredient_band: tuple, recipe_band: tuple
     ]
 
 
-def one_current_check(dim_flavours: DataFrame, max_listed: int = 5) -> DataFrame:
+def one_current_check(dim_flavours: DataFrame, max_listed: int = 5, *, strict: bool = False) -> DataFrame:
     """Flavours with more than one current version, and the smallest offending ids.
 
-    Current rows are grouped per flavour; the offender count and the first
-    ids (a top-k of at most ``max_listed``) are combined by one final
-    aggregation over at most ``max_listed + 1`` rows.
+    By default only current rows are grouped, so a flavour with no current
+    version is not seen; ``strict`` groups every row and also counts flavours
+    without a current version. The offender count and the first ids (a top-k
+    of at most ``max_listed``) are combined by one final aggregation over at
+    most ``max_listed + 1`` rows.
     """
-    offenders = (
-        current_rows(dim_flavours)
-        .groupBy("flavour_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1)
-        .select("flavour_id")
-    )
+    if strict:
+        offenders = (
+            dim_flavours.groupBy("flavour_id")
+            .agg(F.count_if(F.col("is_current") == F.lit(True)).alias("n"))
+            .where(F.col("n") != 1)
+            .select("flavour_id")
+        )
+    else:
+        offenders = (
+            current_rows(dim_flavours)
+            .groupBy("flavour_id")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .where(F.col("n") > 1)
+            .select("flavour_id")
+        )
     first = offenders.orderBy("flavour_id").limit(max_listed).select("flavour_id", F.lit(None).cast("bigint").alias("__n"))
     total = offenders.agg(F.count(F.lit(1)).alias("__n")).select(F.lit(None).cast("bigint").alias("flavour_id"), "__n")
     combined = first.unionByName(total).agg(
@@ -280,29 +290,31 @@ def one_current_check(dim_flavours: DataFrame, max_listed: int = 5) -> DataFrame
     )
 
 
-def continuity_check(dim_flavours: DataFrame) -> DataFrame:
+def continuity_check(dim_flavours: DataFrame, *, strict: bool = False) -> DataFrame:
     """Closed versions whose valid_to differs from the next version's valid_from.
 
     Versions are ordered per flavour by valid_from (NULL last), closed before
-    current, then by description; a closed last version and any comparison
-    with NULL are not counted.
+    current, then by description. By default a closed last version and any
+    comparison with NULL are not counted; ``strict`` counts a closed version
+    without a successor and compares NULL as a value.
     """
     w = Window.partitionBy("flavour_id").orderBy(
         F.col("valid_from").asc_nulls_last(),
         F.col("is_current").asc_nulls_last(),
         F.col("flavour_description").asc_nulls_last(),
     )
-    nxt = dim_flavours.select("is_current", "valid_to", F.lead("valid_from").over(w).alias("__next_from"))
-    return evaluate_rules(
-        nxt,
-        [
-            count_where(
-                "continuity",
-                "dim_flavours",
-                (F.col("is_current") == F.lit(False)) & (F.col("valid_to") != F.col("__next_from")),
-            )
-        ],
+    nxt = dim_flavours.select(
+        "is_current",
+        "valid_to",
+        F.lead("valid_from").over(w).alias("__next_from"),
+        F.lead(F.lit(1)).over(w).isNotNull().alias("__has_next"),
     )
+    closed = F.col("is_current") == F.lit(False)
+    if strict:
+        gap = ~F.col("__has_next") | ~F.col("valid_to").eqNullSafe(F.col("__next_from"))
+    else:
+        gap = F.col("valid_to") != F.col("__next_from")
+    return evaluate_rules(nxt, [count_where("continuity", "dim_flavours", closed & gap)])
 
 
 # ------------------------------------------------------------ the reports

@@ -105,3 +105,17 @@ def test_round_whole_matches_decimal_rounding(spark):
     assert diff.count() == 0
     zeros = {r[0] for r in df.select(round_whole("x").cast("string")).where("x > -0.5 and x < 0.5").collect()}
     assert zeros == {"0.0"}
+
+
+def test_top_customers_merges_namesakes_and_drops_unknown_customers(spark):
+    from dimforge.plans.analytics import top_customers_by_sales
+
+    # Made-up sales: customers 1 and 2 share a name; customer 9 is unknown; one amount is NULL.
+    sales = spark.createDataFrame(
+        [(1, 10.0), (2, 5.5), (3, 12.0), (9, 100.0), (3, None), (4, 1.0)], "customer_id bigint, amount_dollars double"
+    )
+    customers = spark.createDataFrame(
+        [(1, "Same"), (2, "Same"), (3, "Other"), (4, None)], "customer_id bigint, customer_name string"
+    )
+    got = [tuple(r) for r in top_customers_by_sales(sales, customers, n=2).collect()]
+    assert sorted(got) == [("Other", 12.0), ("Same", 15.5)]

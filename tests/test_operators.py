@@ -152,3 +152,34 @@ def test_component_shares_and_lookup(spark):
     dim = spark.createDataFrame([(10, "ten")], "k int, name string")
     got = sorted(tuple(r) for r in enrich(facts, dim, "fk", {"name": "fk_name"}, dim_key="k").collect())
     assert got == [(1, 10, "ten"), (2, None, None), (3, 99, None)]
+
+
+def test_two_snapshot_opt_in_flags(spark):
+    d1, d2 = D(2024, 5, 5), D(2024, 9, 1)
+    rows = [
+        (1, "n", "kept", d1, 1), (1, "n", None, d2, 2),  # change to NULL
+        (5, "old only", "x", d1, 1),
+        (9, "new only", "y", d2, 2),
+    ]
+    df = spark.createDataFrame(rows, FLAV)
+    out = two_snapshot_versions(
+        df.where("batch_number = 1"), df.where("batch_number = 2"), "flavour_id", "flavour_description",
+        "generation_date", ["flavour_name"], null_safe=True, keep_unmatched=True,
+    )
+    got = sorted((tuple(r) for r in out.collect()), key=lambda r: (r[0], r[6]))
+    assert got == [
+        (1, "n", "kept", d1, d2, False, 1),
+        (1, "n", None, d2, None, True, 2),
+        (5, "old only", "x", d1, None, True, 1),
+        (9, "new only", "y", d2, None, True, 2),
+    ]
+
+
+def test_strict_cast_rejects_text_ids(spark):
+    import pytest
+
+    from dimforge.operators.standardize import copy, standardize
+
+    df = spark.createDataFrame([("12",), ("x",)], "customer_id string")
+    with pytest.raises(Exception):
+        standardize(df, [copy("customer_id", dtype="bigint")]).collect()

@@ -90,3 +90,18 @@ def test_zero_amount_counts_negative_zero(spark):
     df = spark.createDataFrame([(0.0, 0), (-0.0, 1), (None, None), (1.0, 0)], "amount_dollars double, quantity_liters bigint")
     got = _report(evaluate_rules(df, anomaly_rules(2, F.lit(2))))
     assert got == {"zero_amount": (2, True), "zero_quantity": (2, True)}
+
+
+def test_strict_modes_see_missing_current_rows_and_dangling_versions(spark):
+    no_current = [(1, "a", D(2024, 1, 1), D(2024, 2, 1), False), (2, "b", D(2024, 1, 1), None, True)]
+    df = spark.createDataFrame(no_current, DIM)
+    assert one_current_check(df).collect()[0].passed
+    strict = one_current_check(df, strict=True).collect()[0]
+    assert (strict.observed, strict.passed, strict.first_offenders) == (1, False, [1])
+    dangling = spark.createDataFrame([(1, "a", D(2024, 1, 1), D(2024, 2, 1), False)], DIM)
+    assert continuity_check(dangling).collect()[0].observed == 0
+    assert continuity_check(dangling, strict=True).collect()[0].observed == 1
+    good = spark.createDataFrame(
+        [(1, "a", D(2024, 1, 1), D(2024, 2, 1), False), (1, "b", D(2024, 2, 1), None, True)], DIM
+    )
+    assert continuity_check(good, strict=True).collect()[0].observed == 0
