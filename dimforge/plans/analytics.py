@@ -48,11 +48,21 @@ def inventory_value_by_country(fct_provider_inventory: DataFrame) -> DataFrame:
 
 
 def flavour_versions(dim_flavours: DataFrame, flavour_id: int = 7) -> DataFrame:
-    """Every version of one flavour, oldest first (NULL start dates last)."""
+    """Every version of one flavour, oldest first (NULL start dates last).
+
+    Versions starting on the same day (repeated source keys) follow in a
+    fixed order: by end date, description, name and current flag.
+    """
     return (
         dim_flavours.where(F.col("flavour_id") == F.lit(flavour_id))
         .select("flavour_name", "flavour_description", "valid_from", "valid_to", "is_current")
-        .orderBy(F.asc_nulls_last("valid_from"))
+        .orderBy(
+            F.asc_nulls_last("valid_from"),
+            F.asc_nulls_last("valid_to"),
+            F.asc_nulls_last("flavour_description"),
+            F.asc_nulls_last("flavour_name"),
+            F.asc_nulls_last("is_current"),
+        )
     )
 
 

@@ -201,11 +201,13 @@ LIMIT 5"""
 INVENTORY_BY_COUNTRY = f"""
 SELECT provider_country, {_dollars(f"sum({_cents('total_ingredient_value')})")} AS total_value
 FROM ({FCT_PROVIDER_INVENTORY}) GROUP BY provider_country
-ORDER BY total_value DESC NULLS LAST"""
+ORDER BY total_value DESC NULLS LAST, provider_country ASC NULLS LAST"""
 
 FLAVOUR_HISTORY = f"""
 SELECT flavour_name, flavour_description, valid_from, valid_to, is_current
-FROM ({DIM_FLAVOURS}) WHERE flavour_id = 7 ORDER BY valid_from ASC NULLS LAST"""
+FROM ({DIM_FLAVOURS}) WHERE flavour_id = 7
+ORDER BY valid_from ASC NULLS LAST, valid_to ASC NULLS LAST, flavour_description ASC NULLS LAST,
+         flavour_name ASC NULLS LAST, is_current ASC NULLS LAST"""
 
 SALES_BY_QUARTER = f"""
 SELECT transaction_country, transaction_year_quarter, count(*) AS lines,

@@ -9,7 +9,7 @@ from dimforge.plans.sql_equivalents import STATEMENTS
 from tests.helpers import assert_same_rows, duckdb_rows
 
 # Reports whose row order is part of the answer.
-ORDERED = {"flavour_history"}
+ORDERED = {"flavour_history", "inventory_by_country"}
 
 # Jobs that write tables, merge batches or run streams: slower, so only on one data set.
 STORING = {
