@@ -98,3 +98,19 @@ def test_csv_deliveries_build_the_same_marts(spark, sf001, scratch):
     w = Warehouse.from_folder(spark, sf001)
     for t in LAYERS["marts"]:
         assert_same_rows(store.read("marts", t).collect(), w.table(t).collect())
+
+
+def test_catalog_matches_the_tables_a_build_writes(spark, sf001, scratch):
+    from dimforge import jobs
+
+    store = LayerStore(spark, os.path.join(scratch, "wh"))
+    build_warehouse(spark, sf001, store, enforce_gate=False)
+    written = sorted(
+        (layer, table, i, f.name, f.dataType.simpleString())
+        for layer, tables in LAYERS.items()
+        for table in tables
+        for i, f in enumerate(store.read(layer, table).schema.fields, start=1)
+    )
+    catalog = sorted(tuple(r) for r in jobs.warehouse_catalog(spark, sf001).collect())
+    assert catalog == written
+    assert len({(l, t) for l, t, *_ in catalog}) == 28
