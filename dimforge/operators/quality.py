@@ -47,7 +47,7 @@ class Rule:
     table_name: str
     observed: Column
     passes: Callable[[Column], Column] = field(default=is_zero)
-    # An aggregate condition that replaces ``passes`` when the verdict needs
+    # An aggregate condition that replaces ``passes`` when the outcome needs
     # more than the observed figure (a key check also needs the row count).
     passed: Column | None = None
 
@@ -95,7 +95,7 @@ def evaluate_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     aggs += [r.passed.alias(f"__pass{i}") for i, r in enumerate(rules) if r.passed is not None]
     aggregated = df.agg(*aggs)
 
-    def verdict(i: int, r: Rule) -> Column:
+    def outcome(i: int, r: Rule) -> Column:
         if r.passed is not None:
             return F.col(f"__pass{i}")
         return r.passes(F.col(f"__obs{i}"))
@@ -106,7 +106,7 @@ def evaluate_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
                 F.lit(r.check_name).alias("check_name"),
                 F.lit(r.table_name).alias("table_name"),
                 F.col(f"__obs{i}").alias("observed"),
-                F.coalesce(verdict(i, r), F.lit(False)).alias("passed"),
+                F.coalesce(outcome(i, r), F.lit(False)).alias("passed"),
             )
             for i, r in enumerate(rules)
         ]
