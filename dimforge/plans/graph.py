@@ -16,8 +16,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from dimforge.plans import intermediate, marts, staging
-from dimforge.sources.manifest import SOURCE_NAMES
-from dimforge.sources.raw import read_raw_tables
+from dimforge.sources.manifest import MANIFEST, SOURCE_NAMES
+from dimforge.sources.raw import read_source
 
 # Tables of each layer, in build order.
 LAYERS: dict[str, tuple[str, ...]] = {
@@ -82,25 +82,34 @@ class Warehouse:
         raw: Mapping[str, DataFrame],
         *,
         calendar: tuple[dt.date, dt.date] = (marts.CALENDAR_START, marts.CALENDAR_END),
+        load_source: Callable[[str], DataFrame] | None = None,
     ) -> None:
         self.spark = spark
         self.calendar = calendar
         self._tables: dict[str, DataFrame] = dict(raw)
+        self._load_source = load_source
 
     @classmethod
     def from_folder(cls, spark: SparkSession, source_dir: str) -> Warehouse:
-        """A warehouse over the seven sources stored as Parquet in ``source_dir``."""
-        return cls(spark, read_raw_tables(spark, source_dir))
+        """A warehouse over the seven sources stored as Parquet in ``source_dir``.
+
+        A source is opened only when a table needs it, so a report touching
+        one extract never lists or reads the footers of the others.
+        """
+        specs = {spec.name: spec for spec in MANIFEST}
+        return cls(spark, {}, load_source=lambda name: read_source(spark, specs[name], source_dir))
 
     def with_tables(self, tables: Mapping[str, DataFrame]) -> Warehouse:
         """A copy in which ``tables`` replace (or pre-empt) the built ones."""
-        other = Warehouse(self.spark, self._tables, calendar=self.calendar)
+        other = Warehouse(self.spark, self._tables, calendar=self.calendar, load_source=self._load_source)
         other._tables.update(tables)
         return other
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
-            if name == "dim_date":
+            if name in SOURCE_NAMES and self._load_source is not None:
+                self._tables[name] = self._load_source(name)
+            elif name == "dim_date":
                 self._tables[name] = marts.dim_date(self.spark, *self.calendar)
             elif name in MODELS:
                 fn, inputs = MODELS[name]
