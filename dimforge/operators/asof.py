@@ -4,9 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A key holding at least this share of all fact rows is treated as hot.
+HOT_SHARE = 0.01
+# Number of pieces a hot key's fact rows are spread over.
+SALT_BUCKETS = 32
+
+
+def hot_keys(facts: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
+    """Keys holding at least ``share`` of all rows of ``facts``.
+
+    Counting is a partial (map-side) aggregation, so the hot key itself is
+    collapsed before the shuffle. At most ``1 / share`` keys can qualify, which
+    bounds the result's size whatever the data.
+    """
+    counts = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
+    total = facts.agg(F.count(F.lit(1))).scalar()
+    return counts.where(F.col("__rows") >= total * F.lit(share)).select(key)
+
+
+def _row_salt(facts: DataFrame, buckets: int) -> Column:
+    """A salt from a hash of the row's own values: the same on every retry of a task."""
+    return F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(buckets)).cast("int")
+
 
 def as_of_join(
     facts: DataFrame,
@@ -17,6 +39,8 @@ def as_of_join(
     *,
     valid_from: str = "valid_from",
     valid_to: str = "valid_to",
+    salt_buckets: int = SALT_BUCKETS,
+    hot_share: float = HOT_SHARE,
 ) -> DataFrame:
     """Pair each fact with every version of its key valid on the fact's date.
 
@@ -26,9 +50,11 @@ def as_of_join(
     overlapping versions give one row each.
 
     The join is an equi-join on ``key`` with the validity interval as a
-    residual condition, so it distributes like any keyed join: broadcast when
-    the versions are measured to be small, otherwise both sides shuffle on the
-    key and adaptive execution splits a key whose fact partition is skewed.
+    residual condition. Keys that hold at least ``hot_share`` of the facts
+    are salted: their fact rows are spread over ``salt_buckets`` join keys
+    and only their versions are copied to each bucket, so no single task
+    receives a hot key's rows. Other keys join on salt 0. ``salt_buckets=0``
+    turns salting off.
     """
     v = versions.select(
         F.col(key).alias("__v_key"),
@@ -37,9 +63,25 @@ def as_of_join(
         *columns,
     )
     t = F.col(at)
+    if salt_buckets <= 1:
+        cond = (facts[key] == v["__v_key"]) & (v["__v_from"] <= t) & (v["__v_to"].isNull() | (t < v["__v_to"]))
+        return facts.join(v, cond, "left").drop("__v_key", "__v_from", "__v_to")
+
+    hot = F.broadcast(hot_keys(facts, key, hot_share).select(F.col(key).alias("__hot_key"), F.lit(True).alias("__hot")))
+    tagged = facts.join(hot, facts[key] == hot["__hot_key"], "left").drop("__hot_key")
+    salted_facts = tagged.withColumn(
+        "__salt", F.when(F.col("__hot"), _row_salt(facts, salt_buckets)).otherwise(F.lit(0))
+    ).drop("__hot")
+
+    v_tagged = v.join(hot, v["__v_key"] == hot["__hot_key"], "left").drop("__hot_key")
+    copies = F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
+    salted_versions = v_tagged.withColumn("__v_salt", F.explode(copies)).drop("__hot")
+
     cond = (
-        (facts[key] == v["__v_key"])
-        & (v["__v_from"] <= t)
-        & (v["__v_to"].isNull() | (t < v["__v_to"]))
+        (salted_facts[key] == salted_versions["__v_key"])
+        & (salted_facts["__salt"] == salted_versions["__v_salt"])
+        & (salted_versions["__v_from"] <= t)
+        & (salted_versions["__v_to"].isNull() | (t < salted_versions["__v_to"]))
     )
-    return facts.join(v, cond, "left").drop("__v_key", "__v_from", "__v_to")
+    joined = salted_facts.join(salted_versions, cond, "left")
+    return joined.drop("__v_key", "__v_from", "__v_to", "__salt", "__v_salt")

@@ -183,3 +183,20 @@ def test_strict_cast_rejects_text_ids(spark):
     df = spark.createDataFrame([("12",), ("x",)], "customer_id string")
     with pytest.raises(Exception):
         standardize(df, [copy("customer_id", dtype="bigint")]).collect()
+
+
+def test_as_of_join_salts_hot_keys_without_changing_the_result(spark):
+    sales = spark.range(3000).select(
+        F.col("id").alias("transaction_id"),
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 50).cast("bigint").alias("flavour_id"),
+        F.date_add(F.lit(D(2024, 1, 1)), (F.col("id") % 300).cast("int")).alias("transaction_date"),
+    )
+    versions = spark.createDataFrame(
+        [(7, D(2024, 1, 1), D(2024, 6, 1), "a"), (7, D(2024, 6, 1), None, "b"), (8, D(2024, 3, 1), None, "c")],
+        "flavour_id bigint, valid_from date, valid_to date, label string",
+    )
+    plain = as_of_join(sales, versions, "flavour_id", "transaction_date", ["label"], salt_buckets=0)
+    salted = as_of_join(sales, versions, "flavour_id", "transaction_date", ["label"], salt_buckets=8, hot_share=0.1)
+    assert salted.columns == plain.columns
+    assert sorted(salted.collect()) == sorted(plain.collect())
+    assert salted.count() == 3000
