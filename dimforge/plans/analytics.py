@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimforge.functions.numeric import to_cents
+from dimforge.functions.numeric import round_whole, to_cents
 from dimforge.operators.asof import as_of_join
 from dimforge.operators.scd2 import current_rows, snapshot_diff
 from dimforge.plans.marts import CALENDAR_END, CALENDAR_START
@@ -105,15 +105,20 @@ def flavour_usage_in_recipes(fct_recipe: DataFrame, dim_flavours: DataFrame) ->
     a separate distinct pass; the second collapses to one row per flavour.
     The description lookup holds one row per flavour, so counts never multiply.
     """
+    # Shares are 4-decimal values: summing them as whole ten-thousandths is
+    # exact, so the mean does not depend on the order partitions arrive in.
+    pct_units = round_whole(F.col("flavour_pct") * F.lit(10_000.0)).cast("bigint")
     per_recipe = fct_recipe.groupBy("flavour_id", "recipe_id").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.sum("flavour_pct").alias("pct_sum"),
+        F.sum(pct_units).alias("pct_units"),
         F.count("flavour_pct").alias("pct_n"),
     )
     per_flavour = per_recipe.groupBy("flavour_id").agg(
         F.sum("rows").cast("bigint").alias("recipe_rows"),
         F.count("recipe_id").cast("bigint").alias("distinct_recipes"),
-        F.try_divide(F.sum("pct_sum"), F.sum("pct_n")).cast("double").alias("avg_flavour_pct"),
+        (F.try_divide(F.sum("pct_units").cast("double"), F.sum("pct_n").cast("double")) / F.lit(10_000.0))
+        .cast("double")
+        .alias("avg_flavour_pct"),
     )
     descriptions = current_attribute(dim_flavours, "flavour_description")
     return per_flavour.join(descriptions, "flavour_id", "left").select(

@@ -228,7 +228,8 @@ FROM t LEFT JOIN {_CURRENT_MIN.format(col='flavour_name', dim=DIM_FLAVOURS)} n O
 RECIPE_FLAVOUR_USAGE = f"""
 WITH u AS (
   SELECT flavour_id, count(*) AS recipe_rows, count(DISTINCT recipe_id) AS distinct_recipes,
-         avg(flavour_pct) AS avg_flavour_pct
+         (CAST(sum(CAST(round(flavour_pct * 10000.0) AS BIGINT)) AS DOUBLE)
+           / CAST(count(flavour_pct) AS DOUBLE)) / 10000.0 AS avg_flavour_pct
   FROM ({FCT_RECIPE_COMPOSITION}) GROUP BY flavour_id)
 SELECT u.flavour_id, d.flavour_description, u.recipe_rows, u.distinct_recipes, u.avg_flavour_pct
 FROM u LEFT JOIN {_CURRENT_MIN.format(col='flavour_description', dim=DIM_FLAVOURS)} d
