@@ -228,7 +228,13 @@ def dq_distinct_count(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dq_suite(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.suite(_w(spark, source_dir))
+    """Evaluate all rules, write the report (``reports/dq_suite``) and return the stored report.
+
+    ``gate_passed`` on every row signals whether the whole gate passed.
+    """
+    store = LayerStore(spark, work_dir(spark, "dq_suite"))
+    store.write("reports", "dq_suite", quality.suite(_w(spark, source_dir)))
+    return store.read("reports", "dq_suite")
 
 
 # ------------------------------------------------------------------ builds

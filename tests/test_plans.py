@@ -27,7 +27,6 @@ READ_ONLY_JOBS = [
     "sales_amount_quantiles",
     "provider_batch_diff",
     "scd2_change_stats",
-    "dq_suite",
 ]
 
 
@@ -42,6 +41,15 @@ def test_no_python_or_cartesian_nodes(spark, sf001, name):
         assert node not in plan, f"{name} plans {node}"
 
 
+def test_quality_suite_plan(spark, sf001):
+    from dimforge.plans.graph import Warehouse
+    from dimforge.plans.quality import suite
+
+    plan = _plan(suite(Warehouse.from_folder(spark, sf001)))
+    for node in FORBIDDEN:
+        assert node not in plan
+
+
 def test_projection_reaches_the_scan(spark, sf001):
     plan = _plan(jobs.top_customers(spark, sf001))
     assert "ReadSchema: struct<customer_id:bigint,amount_dollar:double>" in plan or "struct<customer_id:bigint,amount_dollar:double>" in plan
