@@ -20,7 +20,7 @@ from dimforge.plans import analytics, quality
 from dimforge.plans.graph import LAYERS, Warehouse
 from dimforge.sources.layers import LayerStore
 from dimforge.sources.manifest import MANIFEST, SourceSpec
-from dimforge.sources.raw import read_source, source_exists
+from dimforge.sources.raw import try_read_source
 
 INGEST_SCHEMA = "table_name string, loaded boolean, row_count bigint"
 COUNT_SCHEMA = "table_name string, row_count bigint"
@@ -57,8 +57,8 @@ def ingest_raw(
 ) -> list[tuple[str, bool, int | None]]:
     """Copy every present source unchanged into the raw layer; report missing ones and load the rest."""
     specs = list(manifest)
-    present = {spec.name: read_source(spark, spec, source_dir) for spec in specs if source_exists(spark, spec, source_dir)}
-    counts = store.write_all("raw", present)
+    found = {spec.name: try_read_source(spark, spec, source_dir) for spec in specs}
+    counts = store.write_all("raw", {name: df for name, df in found.items() if df is not None})
     return [(spec.name, spec.name in counts, counts.get(spec.name)) for spec in specs]
 
 

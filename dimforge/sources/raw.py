@@ -63,13 +63,19 @@ def read_source(spark: SparkSession, spec: SourceSpec, source_dir: str) -> DataF
     return spark.read.format(spec.format).load(path)
 
 
-def source_exists(spark: SparkSession, spec: SourceSpec, source_dir: str) -> bool:
-    """True when the source's file can be resolved (its schema is readable)."""
+def try_read_source(spark: SparkSession, spec: SourceSpec, source_dir: str) -> DataFrame | None:
+    """The source as a DataFrame, or None when its file cannot be found or read."""
     try:
-        read_source(spark, spec, source_dir).schema
+        df = read_source(spark, spec, source_dir)
+        df.schema
     except AnalysisException:
-        return False
-    return True
+        return None
+    return df
+
+
+def source_exists(spark: SparkSession, spec: SourceSpec, source_dir: str) -> bool:
+    """True when the source's file can be resolved (its schema is readable)."""
+    return try_read_source(spark, spec, source_dir) is not None
 
 
 def read_raw_tables(
