@@ -74,7 +74,8 @@ def main(argv: list[str] | None = None) -> int:
         from dimforge import jobs
 
         job = getattr(jobs, args.name, None)
-        if job is None or args.name.startswith("_") or not callable(job):
+        is_job = callable(job) and getattr(job, "__module__", None) == jobs.__name__
+        if not is_job or args.name.startswith("_"):
             print(f"unknown job {args.name!r}", file=sys.stderr)
             return 2
         df = job(spark, args.source_dir)

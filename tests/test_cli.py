@@ -12,6 +12,7 @@ def test_report_and_upsert_commands(spark, sf001, scratch, capsys):
     assert main(["report", "sales_by_quarter", sf001, "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
     assert main(["report", "no_such_job", sf001]) == 2
+    assert main(["report", "read_raw_tables", sf001]) == 2
     store = os.path.join(scratch, "store")
     assert main(["upsert", "customers", sf001, store]) == 0
     assert main(["upsert", "customers", sf001, store]) == 0
