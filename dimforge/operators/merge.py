@@ -93,8 +93,13 @@ class SnapshotTable:
         version = self.current_version()
         return None if version is None else self.spark.read.parquet(self._snapshot_path(version))
 
+    def create(self) -> None:
+        """Create the (empty) commit log if the table is new; harmless when it exists."""
+        self.spark.createDataFrame([], LOG_SCHEMA).write.mode("append").parquet(self._log_path())
+
     def apply(self, batch_number: int, incoming: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> bool:
         """Merge one batch; returns False when the batch was already applied."""
+        self.create()
         entries = self.log()
         if any(b == batch_number for _, b, _ in entries):
             return False
