@@ -10,6 +10,7 @@ rebuilds the same tables.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -26,6 +27,8 @@ INGEST_SCHEMA = "table_name string, loaded boolean, row_count bigint"
 COUNT_SCHEMA = "table_name string, row_count bigint"
 AUDIT_SCHEMA = "layer string, table_name string, row_count bigint"
 
+log = logging.getLogger(__name__)
+
 
 class MissingTableError(RuntimeError):
     """A table a layer needs has not been loaded."""
@@ -58,6 +61,9 @@ def ingest_raw(
     """Copy every present source unchanged into the raw layer; report missing ones and load the rest."""
     specs = list(manifest)
     found = {spec.name: try_read_source(spark, spec, source_dir) for spec in specs}
+    for spec in specs:
+        if found[spec.name] is None:
+            log.warning("source %s not found at %s; skipped", spec.name, spec.path(source_dir))
     counts = store.write_all("raw", {name: df for name, df in found.items() if df is not None})
     return [(spec.name, spec.name in counts, counts.get(spec.name)) for spec in specs]
 
