@@ -39,8 +39,10 @@ def test_rerun_rebuilds_identical_tables(spark, sf001, scratch):
     store = LayerStore(spark, os.path.join(scratch, "wh"))
     build_warehouse(spark, sf001, store, enforce_gate=False)
     first = {t: store.read("marts", t).collect() for t in LAYERS["marts"]}
-    # A stop part way: the marts layer is gone; the rerun restores the same tables.
-    shutil.rmtree(os.path.join(scratch, "wh", "marts"))
+    # A stop part way: the marts were left half rewritten; the rerun restores the same tables.
+    for t, rows in first.items():
+        fragment = spark.createDataFrame(rows[:1], store.read("marts", t).schema)
+        store.write("marts", t, fragment)
     build_warehouse(spark, sf001, store, enforce_gate=False)
     for t, rows in first.items():
         assert_same_rows(store.read("marts", t).collect(), rows)
