@@ -81,3 +81,25 @@ def test_all_batch_history_invariants(spark, rows):
     for (a, _, da), (b, _, db) in zip(versions, versions[1:]):
         if a == b:
             assert da != db
+
+
+@SETTINGS
+@given(
+    rows=st.lists(st.tuples(st.integers(1, 6), st.integers(0, 9)), min_size=1, max_size=30),
+    splits=st.lists(st.integers(0, 3), min_size=30, max_size=30),
+    repeat=st.integers(0, 3),
+)
+def test_batch_merges_equal_one_global_pick(spark, rows, splits, repeat):
+    from dimforge.operators.dedup import latest_per_key
+    from dimforge.operators.merge import merge_latest
+
+    schema = "k bigint, v bigint"
+    order = [F.col("v").desc(), F.col("k").asc()]
+    batches = [[r for r, s in zip(rows, splits) if s == b] for b in range(4)]
+    stored = None
+    for b in batches + [batches[repeat]]:  # one batch is applied twice
+        if b:
+            merged = merge_latest(stored, spark.createDataFrame(b, schema), ["k"], order)
+            stored = spark.createDataFrame(merged.collect(), schema)
+    expected = latest_per_key(spark.createDataFrame(rows, schema), ["k"], order)
+    assert sorted(stored.collect()) == sorted(expected.collect())
