@@ -103,3 +103,63 @@ def test_batch_merges_equal_one_global_pick(spark, rows, splits, repeat):
             stored = spark.createDataFrame(merged.collect(), schema)
     expected = latest_per_key(spark.createDataFrame(rows, schema), ["k"], order)
     assert sorted(stored.collect()) == sorted(expected.collect())
+
+
+MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+
+
+def _expected_date(text):
+    """The parsing rule written out in plain Python."""
+    import re
+
+    def make(y, m, d):
+        try:
+            return dt.date(y, m, d)
+        except ValueError:
+            return None
+
+    if text is None:
+        return None
+    if m := re.fullmatch(r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})", text):
+        return make(int(m[3]), int(m[1]), int(m[2]))
+    if m := re.fullmatch(r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})", text):
+        yy = int(m[3])
+        return make(2000 + yy if yy < 69 else 1900 + yy, int(m[1]), int(m[2]))
+    if m := re.fullmatch(r"([0-9]{1,2})-([A-Za-z]{3})-([0-9]{2})", text):
+        names = [n.lower() for n in MONTHS]
+        if m[2].lower() not in names:
+            return None
+        yy = int(m[3])
+        return make(2000 + yy if yy < 69 else 1900 + yy, names.index(m[2].lower()) + 1, int(m[1]))
+    return None
+
+
+def _pad(n, wide):
+    return f"{n:02d}" if wide else str(n)
+
+
+spellings = st.one_of(
+    st.builds(
+        lambda m, d, y, w: f"{_pad(m, w)}/{_pad(d, w)}/{y}",
+        st.integers(0, 13), st.integers(0, 32), st.integers(1000, 2999), st.booleans(),
+    ),
+    st.builds(
+        lambda m, d, y, w: f"{_pad(m, w)}/{_pad(d, w)}/{y:02d}",
+        st.integers(0, 13), st.integers(0, 32), st.integers(0, 99), st.booleans(),
+    ),
+    st.builds(
+        lambda d, name, up, y: f"{d}-{name.upper() if up else name}-{y:02d}",
+        st.integers(0, 32), st.sampled_from(MONTHS + ["Foo", "Sept"]), st.booleans(), st.integers(0, 99),
+    ),
+    st.sampled_from(["", "n/a", " 5/5/24", "5/5/24 ", "2024-05-05", None]),
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(texts=st.lists(spellings, min_size=50, max_size=200))
+def test_date_parsing_matches_the_written_rule(spark, texts):
+    from dimforge.functions.dates import parse_date_text
+
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = [r[0] for r in df.select(parse_date_text("s")).collect()]
+    assert got == [_expected_date(t) for t in texts]
