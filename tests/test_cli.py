@@ -18,3 +18,11 @@ def test_report_and_upsert_commands(spark, sf001, scratch, capsys):
     assert main(["upsert", "customers", sf001, store]) == 0
     printed = capsys.readouterr().out
     assert "applied batches: none" in printed
+
+
+def test_build_command_exit_codes(spark, sf001, scratch, capsys):
+    target = os.path.join(scratch, "wh")
+    assert main(["build", sf001, target, "--record-only"]) == 0
+    assert spark.read.parquet(os.path.join(target, "reports", "dq_suite")).count() == 38
+    assert main(["build", sf001, target]) == 1
+    assert "quality gate failed" in capsys.readouterr().err
