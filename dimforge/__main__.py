@@ -49,9 +49,11 @@ def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"dimforge-{args.command}").getOrCreate()
     if not args.keep_shuffle_settings:
+        from dimforge.sources.manifest import MANIFEST, csv_manifest
         from dimforge.sources.sizing import size_shuffles
 
-        size_shuffles(spark, args.source_dir)
+        csv = getattr(args, "csv", False)
+        size_shuffles(spark, args.source_dir, manifest=csv_manifest() if csv else MANIFEST)
 
     if args.command == "build":
         from dimforge.plans.warehouse import QualityGateError, build_warehouse

@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +28,19 @@ def source_bytes(spark: SparkSession, source_dir: str, manifest: Iterable[Source
     Uses the ``binaryFile`` source with only its ``length`` column selected,
     so file contents are never read -- only the listing.
     """
-    paths = [spec.path(source_dir) for spec in manifest]
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    listings = []
+    for spec in manifest:
+        try:
+            listings.append(
+                spark.read.format("binaryFile").option("recursiveFileLookup", True).load(spec.path(source_dir))
+            )
+        except AnalysisException:
+            continue  # a missing source adds nothing
+    if not listings:
+        return 0
+    listing = listings[0]
+    for more in listings[1:]:
+        listing = listing.unionByName(more)
     total = listing.agg(F.sum("length")).collect()[0][0]
     return int(total or 0)
 
@@ -50,6 +62,7 @@ def size_shuffles(
     spark: SparkSession,
     source_dir: str,
     *,
+    manifest: Iterable[SourceSpec] = MANIFEST,
     target_bytes: int = 256 * MB,
     expansion: float = 2.0,
     minimum: int | None = None,
@@ -57,7 +70,7 @@ def size_shuffles(
     """Set the session's shuffle partitions (and the advisory size AQE merges towards) for these sources."""
     floor = minimum if minimum is not None else spark.sparkContext.defaultParallelism
     n = plan_shuffle_partitions(
-        source_bytes(spark, source_dir), target_bytes=target_bytes, expansion=expansion, minimum=floor
+        source_bytes(spark, source_dir, manifest), target_bytes=target_bytes, expansion=expansion, minimum=floor
     )
     spark.conf.set("spark.sql.shuffle.partitions", str(n))
     spark.conf.set("spark.sql.adaptive.enabled", "true")

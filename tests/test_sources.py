@@ -64,3 +64,10 @@ def test_csv_type_inference_for_unknown_files(spark, scratch):
     assert [f.dataType.simpleString() for f in inferred.schema.fields] == ["int", "double", "string"]
     as_text = read_csv_source(spark, path)
     assert {f.dataType.simpleString() for f in as_text.schema.fields} == {"string"}
+
+
+def test_source_bytes_skips_missing_sources(spark, sf001):
+    from dimforge.sources.manifest import csv_manifest
+    from dimforge.sources.sizing import source_bytes
+
+    assert source_bytes(spark, sf001, csv_manifest()) == 0
