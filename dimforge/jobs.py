@@ -10,6 +10,7 @@ what they stored, read back.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from dimforge.operators.merge import SnapshotTable
@@ -325,4 +326,8 @@ def sales_stream_quarterly_totals(spark: SparkSession, source_dir: str) -> DataF
         sales_stream.sales_line_stream(spark, source_dir), f"{run}/totals", f"{run}/checkpoint"
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{run}/totals")
+    try:
+        return spark.read.parquet(f"{run}/totals")
+    except AnalysisException:
+        # No micro-batch ran (no sales files yet): the totals are empty.
+        return spark.createDataFrame([], sales_stream.TOTALS_SCHEMA)

@@ -69,6 +69,9 @@ def run_sales_fact_stream(
     return writer.start(output)
 
 
+TOTALS_SCHEMA = "transaction_country string, transaction_year_quarter string, lines bigint, liters bigint, amount double"
+
+
 def totals_table(df: DataFrame) -> DataFrame:
     """The published shape of the running totals."""
     return df.select(

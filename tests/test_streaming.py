@@ -46,3 +46,14 @@ def test_fact_and_totals_survive_restarts(spark, sf001, scratch):
     assert_same_rows(
         spark.read.parquet(tot_out).collect(), analytics.sales_cube_by_quarter(w.fct_sales_transactions).collect()
     )
+
+
+def test_totals_of_an_empty_landing_folder(spark, scratch):
+    from dimforge import jobs
+
+    empty = os.path.join(scratch, "empty")
+    os.makedirs(empty)
+    # No sales files have landed yet: the job returns empty totals with the full schema.
+    df = jobs.sales_stream_quarterly_totals(spark, empty)
+    assert df.count() == 0
+    assert df.columns == ["transaction_country", "transaction_year_quarter", "lines", "liters", "amount"]
