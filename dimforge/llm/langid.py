@@ -103,6 +103,8 @@ class Identifier:
     def __init__(self, counted: dict[str, tuple[np.ndarray, np.ndarray]]):
         self.languages = sorted(counted)
         self.models = [LanguageModel(*counted[x]) for x in self.languages]
+        if not self.models:
+            return
         self.grams = np.unique(np.concatenate([m.grams[ORDER][0] for m in self.models]))
         self.log = np.stack([np.log(m.probability(self.grams)) for m in self.models], axis=1).astype(np.float32)
 
