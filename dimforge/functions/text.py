@@ -27,11 +27,21 @@ def blank_to_null(col: Column | str) -> Column:
     return F.nullif(trim_spaces(col), F.lit(""))
 
 
-def upper_text(col: Column | str) -> Column:
-    """Upper-case one character to one character.
+def _expanding() -> tuple[str, str]:
+    """Characters whose full upper case is longer than one character, and the single one that stands for it.
 
-    Spark's ``upper`` uses full case mapping and expands the German sharp s to
-    ``SS``; mapping it to the capital sharp s (U+1E9E) first keeps the result the
-    same length, as simple Unicode case mapping does.
+    That is the title-case letter where there is one (as for Greek letters with iota
+    below), the capital sharp s, or the character itself.
     """
-    return F.upper(F.translate(as_column(col), "ß", "ẞ"))
+    found = "".join(c for c in map(chr, range(0x10000)) if len(c.upper()) > 1)
+    return found, "".join("\u1e9e" if c == "ß" else c.title() if len(c.title()) == 1 else c for c in found)
+
+
+EXPANDING, SINGLE_UPPER = _expanding()
+# Stand-ins from a private-use plane, which upper-casing leaves alone.
+_STAND_INS = "".join(chr(0xF0000 + i) for i in range(len(EXPANDING)))
+
+
+def upper_text(col: Column | str) -> Column:
+    """Upper-case one character to one character, so that text keeps its length."""
+    return F.translate(F.upper(F.translate(as_column(col), EXPANDING, _STAND_INS)), _STAND_INS, SINGLE_UPPER)

@@ -5,7 +5,9 @@ extracts (``<name>.parquet``) and returns a DataFrame. Jobs that only read
 compose one lazy plan over the sources; jobs that store tables, keep
 streaming state or merge batches write below the session's shared checkpoint
 folder (``spark.checkpoint.dir``) in a fresh sub-folder per run, and return
-what they stored, read back.
+what they stored, read back. Merges take a ``store_dir`` and streams a
+``run_dir`` instead: called again with the same folder, they go on where the
+last run stopped.
 """
 
 from __future__ import annotations
@@ -192,8 +194,8 @@ def dq_foreign_key_current(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.foreign_keys_current(_w(spark, source_dir))
 
 
-def dq_known_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.known_orphans(_w(spark, source_dir))
+def dq_known_orphans(spark: SparkSession, source_dir: str, expect: quality.Expectations | None = None) -> DataFrame:
+    return quality.known_orphans(_w(spark, source_dir), expect)
 
 
 def dq_scd2_one_current(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -216,25 +218,25 @@ def dq_range(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.ranges(_w(spark, source_dir))
 
 
-def dq_known_anomaly(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.known_anomalies(_w(spark, source_dir))
+def dq_known_anomaly(spark: SparkSession, source_dir: str, expect: quality.Expectations | None = None) -> DataFrame:
+    return quality.known_anomalies(_w(spark, source_dir), expect)
 
 
-def dq_row_count(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.row_count_checks(_w(spark, source_dir))
+def dq_row_count(spark: SparkSession, source_dir: str, expect: quality.Expectations | None = None) -> DataFrame:
+    return quality.row_count_checks(_w(spark, source_dir), expect)
 
 
-def dq_distinct_count(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.distinct_count(_w(spark, source_dir))
+def dq_distinct_count(spark: SparkSession, source_dir: str, expect: quality.Expectations | None = None) -> DataFrame:
+    return quality.distinct_count(_w(spark, source_dir), expect)
 
 
-def dq_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+def dq_suite(spark: SparkSession, source_dir: str, expect: quality.Expectations | None = None) -> DataFrame:
     """Evaluate all rules, write the report (``reports/dq_suite``) and return the stored report.
 
     ``gate_passed`` on every row signals whether the whole gate passed.
     """
     store = LayerStore(spark, work_dir(spark, "dq_suite"))
-    store.write("reports", "dq_suite", quality.suite(_w(spark, source_dir)))
+    store.write("reports", "dq_suite", quality.suite(_w(spark, source_dir), expect))
     return store.read("reports", "dq_suite")
 
 
@@ -272,17 +274,24 @@ def marts_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(list(build.build_marts(store).items()), build.COUNT_SCHEMA)
 
 
-def warehouse_build(spark: SparkSession, source_dir: str, enforce_gate: bool = False) -> DataFrame:
+def warehouse_build(
+    spark: SparkSession, source_dir: str, expect: quality.Expectations | None = None, enforce_gate: bool = True
+) -> DataFrame:
     """Build all four layers and the gate report; returns the row count of every table written.
 
-    The gate's report is stored with the tables (``reports/dq_suite``). With
-    ``enforce_gate`` a failed rule raises :class:`QualityGateError` instead.
+    The gate's report is stored with the tables (``reports/dq_suite``). A failed rule
+    raises :class:`QualityGateError`, unless ``enforce_gate`` is off.
     """
     store = _store(spark, "warehouse_build")
-    result = build.build_warehouse(spark, source_dir, store, enforce_gate=enforce_gate)
+    result = build.build_warehouse(spark, source_dir, store, expect=expect, enforce_gate=enforce_gate)
     return result.audit(spark)
 
 
+def warehouse_build_recorded(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``warehouse_build`` for sources known to break rules: failed rules are reported, not raised."""
+    return warehouse_build(spark, source_dir, enforce_gate=False)
+
+
 def table_overwrite(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write dim_customers twice into a new layer and read the stored table back."""
     store = _store(spark, "table_overwrite")
@@ -292,16 +301,16 @@ def table_overwrite(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------ incremental merges
 
 
-def customer_incremental_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_incremental_upsert(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge the customer extract batch by batch into a stored dimension; returns the final table."""
-    table = SnapshotTable(spark, work_dir(spark, "customer_upsert"))
+    table = SnapshotTable(spark, store_dir or work_dir(spark, "customer_upsert"))
     incremental.upsert_customers(table, _w(spark, source_dir).table("customers"))
     return incremental.stored_customers(table)
 
 
-def sales_fact_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_fact_incremental_merge(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Upsert the sales extract batch by batch on transaction id; returns the final fact."""
-    table = SnapshotTable(spark, work_dir(spark, "sales_merge"))
+    table = SnapshotTable(spark, store_dir or work_dir(spark, "sales_merge"))
     incremental.upsert_sales(table, _w(spark, source_dir).table("sales_transactions"))
     return incremental.stored_sales(table)
 
@@ -309,25 +318,31 @@ def sales_fact_incremental_merge(spark: SparkSession, source_dir: str) -> DataFr
 # ---------------------------------------------------------------- streams
 
 
-def sales_stream_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_stream_fact(
+    spark: SparkSession, source_dir: str, run_dir: str | None = None, files_per_batch: int = 1000
+) -> DataFrame:
     """Run the streaming sales fact over the landed sales files until caught up; returns the sink."""
-    run = work_dir(spark, "sales_stream_fact")
+    run = run_dir or work_dir(spark, "sales_stream_fact")
     query = sales_stream.run_sales_fact_stream(
-        sales_stream.sales_line_stream(spark, source_dir), f"{run}/fact", f"{run}/checkpoint"
+        sales_stream.sales_line_stream(spark, source_dir, max_files_per_trigger=files_per_batch), f"{run}/fact", f"{run}/checkpoint"
     )
     query.awaitTermination()
     return spark.read.parquet(f"{run}/fact")
 
 
-def sales_stream_quarterly_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_stream_quarterly_totals(
+    spark: SparkSession, source_dir: str, run_dir: str | None = None, files_per_batch: int = 1000
+) -> DataFrame:
     """Run the streaming quarterly totals until caught up; returns the published totals."""
-    run = work_dir(spark, "sales_stream_totals")
+    run = run_dir or work_dir(spark, "sales_stream_totals")
     query = sales_stream.run_quarterly_totals(
-        sales_stream.sales_line_stream(spark, source_dir), f"{run}/totals", f"{run}/checkpoint"
+        sales_stream.sales_line_stream(spark, source_dir, max_files_per_trigger=files_per_batch), f"{run}/totals", f"{run}/checkpoint"
     )
     query.awaitTermination()
     try:
         return spark.read.parquet(f"{run}/totals")
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         # No micro-batch ran (no sales files yet): the totals are empty.
         return spark.createDataFrame([], sales_stream.TOTALS_SCHEMA)

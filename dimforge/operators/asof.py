@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 # A key holding at least this share of all fact rows is treated as hot.
 HOT_SHARE = 0.01
-# Number of pieces a hot key's fact rows are spread over.
-SALT_BUCKETS = 32
 
 
-def hot_keys(facts: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
-    """Keys holding at least ``share`` of all rows of ``facts``.
+def hot_keys(facts: DataFrame, key: str, share: float = HOT_SHARE, partitions: int | None = None) -> DataFrame:
+    """Keys holding at least ``share`` of all rows of ``facts``, and the pieces to split each into.
+
+    A key gets twice its share of the shuffle's partitions, so a piece is no larger
+    than half a partition at any size of table.
 
     Counting is a partial (map-side) aggregation, so the hot key itself is
     collapsed before the shuffle. At most ``1 / share`` keys can qualify, which
@@ -22,12 +23,14 @@ def hot_keys(facts: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
     """
     counts = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
     total = facts.agg(F.count(F.lit(1))).scalar()
-    return counts.where(F.col("__rows") >= total * F.lit(share)).select(key)
+    partitions = partitions or int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = F.greatest(F.lit(2), F.ceil(F.col("__rows") * F.lit(2 * partitions) / total)).cast("int")
+    return counts.where(F.col("__rows") >= total * F.lit(share)).select(key, pieces.alias("__pieces"))
 
 
-def _row_salt(facts: DataFrame, buckets: int) -> Column:
+def _row_salt(facts: DataFrame, buckets: Column) -> Column:
     """A salt from a hash of the row's own values: the same on every retry of a task."""
-    return F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(buckets)).cast("int")
+    return F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), buckets).cast("int")
 
 
 def as_of_join(
@@ -39,7 +42,7 @@ def as_of_join(
     *,
     valid_from: str = "valid_from",
     valid_to: str = "valid_to",
-    salt_buckets: int = SALT_BUCKETS,
+    salted: bool = True,
     hot_share: float = HOT_SHARE,
 ) -> DataFrame:
     """Pair each fact with every version of its key valid on the fact's date.
@@ -51,10 +54,10 @@ def as_of_join(
 
     The join is an equi-join on ``key`` with the validity interval as a
     residual condition. Keys that hold at least ``hot_share`` of the facts
-    are salted: their fact rows are spread over ``salt_buckets`` join keys
-    and only their versions are copied to each bucket, so no single task
-    receives a hot key's rows. Other keys join on salt 0. ``salt_buckets=0``
-    turns salting off.
+    are salted: their fact rows are spread over several join keys and only
+    their versions are copied to each, so no single task receives a hot key's
+    rows. Rows with a NULL key, which match nothing, are spread likewise.
+    Other keys join on salt 0. ``salted=False`` turns salting off.
     """
     v = versions.select(
         F.col(key).alias("__v_key"),
@@ -63,19 +66,22 @@ def as_of_join(
         *columns,
     )
     t = F.col(at)
-    if salt_buckets <= 1:
+    if not salted:
         cond = (facts[key] == v["__v_key"]) & (v["__v_from"] <= t) & (v["__v_to"].isNull() | (t < v["__v_to"]))
         return facts.join(v, cond, "left").drop("__v_key", "__v_from", "__v_to")
 
-    hot = F.broadcast(hot_keys(facts, key, hot_share).select(F.col(key).alias("__hot_key"), F.lit(True).alias("__hot")))
+    hot = F.broadcast(hot_keys(facts, key, hot_share).withColumnRenamed(key, "__hot_key"))
     tagged = facts.join(hot, facts[key] == hot["__hot_key"], "left").drop("__hot_key")
     salted_facts = tagged.withColumn(
-        "__salt", F.when(F.col("__hot"), _row_salt(facts, salt_buckets)).otherwise(F.lit(0))
-    ).drop("__hot")
+        "__salt",
+        F.when(F.col("__pieces").isNotNull(), _row_salt(facts, F.col("__pieces")))
+        .when(F.col(key).isNull(), _row_salt(facts, F.lit(1 << 30)))
+        .otherwise(F.lit(0)),
+    ).drop("__pieces")
 
     v_tagged = v.join(hot, v["__v_key"] == hot["__hot_key"], "left").drop("__hot_key")
-    copies = F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
-    salted_versions = v_tagged.withColumn("__v_salt", F.explode(copies)).drop("__hot")
+    copies = F.when(F.col("__pieces").isNotNull(), F.sequence(F.lit(0), F.col("__pieces") - 1)).otherwise(F.array(F.lit(0)))
+    salted_versions = v_tagged.withColumn("__v_salt", F.explode(copies)).drop("__pieces")
 
     cond = (
         (salted_facts[key] == salted_versions["__v_key"])

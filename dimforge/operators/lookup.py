@@ -24,12 +24,15 @@ def enrich(
     hold one row per key, so the lookup never multiplies rows. Spark picks the
     join strategy: a broadcast when the dimension is measured to be small
     (statically or from runtime shuffle statistics), a sort-merge join
-    otherwise.
+    otherwise. There, rows with a NULL key, which match nothing, are spread
+    over all tasks by a hash of the row instead of meeting in one.
     """
     key = dim_key or on
     right = dim.select(F.col(key).alias("__lookup_key"), *[F.col(c).alias(a) for c, a in columns.items()])
-    joined = df.join(right, df[on] == right["__lookup_key"], "left")
-    return joined.drop("__lookup_key")
+    right = right.withColumn("__lookup_part", F.lit(0))
+    part = F.when(df[on].isNull(), F.xxhash64(*[df[c] for c in df.columns])).otherwise(F.lit(0))
+    joined = df.join(right, (df[on] == right["__lookup_key"]) & (part == right["__lookup_part"]), "left")
+    return joined.drop("__lookup_key", "__lookup_part")
 
 
 def component_shares(

@@ -21,10 +21,9 @@ KEY_COLUMNS: dict[str, tuple[str, ...]] = {
     "sales_transactions": ("transaction_id", "customer_id", "flavour_id"),
 }
 
-# log2 of the number of HLL buckets. Sketches of this size stay in exact
-# coupon mode up to about 1,500 distinct values and err by well under 1%
-# beyond, and a sketch never exceeds a few kilobytes per column and task.
-HLL_LG_K = 14
+# log2 of the values a theta sketch keeps. It counts exactly up to that many distinct
+# values (16,384), errs by well under 1% beyond, and holds at most 8 bytes for each.
+SKETCH_LG_K = 14
 
 
 def duplicate_transactions(sales: DataFrame) -> DataFrame:
@@ -121,7 +120,7 @@ def approximate_key_profile(
 ) -> DataFrame:
     """Approximate distinct non-NULL values of each key column, and each table's exact row count.
 
-    Each table is read once: one aggregation builds an HLL sketch per key
+    Each table is read once: one aggregation builds a theta sketch per key
     column (mergeable, bounded size) next to the row count.
     """
     reports = []
@@ -129,7 +128,7 @@ def approximate_key_profile(
         df = tables[name]
         agg = df.agg(
             F.count(F.lit(1)).cast("bigint").alias("exact_rows"),
-            *[F.hll_sketch_estimate(F.hll_sketch_agg(c, HLL_LG_K)).alias(f"__d{i}") for i, c in enumerate(cols)],
+            *[F.theta_sketch_estimate(F.theta_sketch_agg(c, SKETCH_LG_K)).alias(f"__d{i}") for i, c in enumerate(cols)],
         )
         rows = F.array(
             *[

@@ -55,12 +55,12 @@ def sales_rows(sales: DataFrame) -> DataFrame:
 
 
 def upsert_customers(table: SnapshotTable, customers: DataFrame) -> list[int]:
-    """Merge every not yet applied customer batch into the stored dimension."""
+    """Merge every customer batch with new or better rows into the stored dimension."""
     return apply_batches(table, customer_rows(customers), ["customer_id"], customer_merge_order())
 
 
 def upsert_sales(table: SnapshotTable, sales: DataFrame) -> list[int]:
-    """Merge every not yet applied sales batch into the stored fact."""
+    """Merge every sales batch with new or better rows into the stored fact."""
     return apply_batches(table, sales_rows(sales), ["transaction_id"], sales_merge_order())
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -62,10 +62,6 @@ ROW_COUNT_MARTS: tuple[str, ...] = (
     "fct_provider_inventory",
 )
 
-# Share of recipe lines allowed to name an unknown ingredient (open upper bound).
-RECIPE_ORPHAN_SHARE = 0.36
-
-
 @dataclass(frozen=True)
 class Expectations:
     """Expected figures of the count rules; each may be a number or a scalar Column."""
@@ -76,56 +72,50 @@ class Expectations:
     n_zero_quantity: object = None
     ingredient_orphans: tuple | None = None  # closed band [lo, hi]
     recipe_orphans: tuple | None = None  # open band (lo, hi)
+    recipe_orphan_share: float = 0.36  # upper end of that band as a share of recipe lines, where no band is given
 
 
 def _scalar(df: DataFrame, agg: Column) -> Column:
     return df.agg(agg.cast("bigint")).scalar()
 
 
-def source_expectations(w: Warehouse) -> Expectations:
-    """Expected counts reconciled with the raw sources."""
-    customers, providers = w.table("customers"), w.table("providers")
-    ingredients, sales = w.table("ingredients"), w.table("sales_transactions")
-    flavours, recipes = w.table("flavours"), w.table("recipes")
-    n_ingredients = _scalar(ingredients, F.count(F.lit(1)))
-    b1 = flavours.where(F.col("batch_number") == 1).select("flavour_id")
-    b2 = flavours.where(F.col("batch_number") == 2).select("flavour_id")
-    in_both = b1.join(b2, "flavour_id", "left_semi").select("flavour_id")
-    known_providers = providers.select(F.col("provider_id").alias("__p"))
-    ingredient_orphans = _scalar(
-        ingredients.join(known_providers, ingredients["provider_id"] == known_providers["__p"], "left_anti"),
-        F.count(F.lit(1)),
-    )
-    n_recipes = _scalar(recipes, F.count(F.lit(1)))
-    return Expectations(
-        row_counts={
-            "dim_customers": _scalar(customers, F.count_distinct("customer_id")),
-            "dim_providers": _scalar(providers, F.count_distinct("provider_id")),
-            "dim_raw_materials": _scalar(w.table("raw_materials"), F.count(F.lit(1))),
-            "dim_ingredients": n_ingredients,
-            "fct_sales_transactions": _scalar(sales, F.count(F.lit(1))),
-            "fct_provider_inventory": n_ingredients,
-        },
-        n_flavours=_scalar(in_both, F.count_distinct("flavour_id")),
-        n_zero_amount=_scalar(sales, F.count_if(F.col("amount_dollar") == 0)),
-        n_zero_quantity=_scalar(sales, F.count_if(F.col("quantity_liters") == 0)),
-        ingredient_orphans=(ingredient_orphans, ingredient_orphans),
-        recipe_orphans=(0, n_recipes * F.lit(RECIPE_ORPHAN_SHARE)),
-    )
+def _row_count_in_source(w: Warehouse, mart: str) -> Column:
+    if mart in ("dim_customers", "dim_providers"):
+        name = mart.removeprefix("dim_")
+        return _scalar(w.table(name), F.count_distinct(f"{name.removesuffix('s')}_id"))
+    source = {"dim_raw_materials": "raw_materials", "fct_sales_transactions": "sales_transactions"}.get(mart, "ingredients")
+    return _scalar(w.table(source), F.count(F.lit(1)))
 
 
-def _resolve(w: Warehouse, expect: Expectations | None) -> Expectations:
-    base = source_expectations(w)
-    if expect is None:
-        return base
-    return Expectations(
-        row_counts={**base.row_counts, **expect.row_counts},
-        n_flavours=base.n_flavours if expect.n_flavours is None else expect.n_flavours,
-        n_zero_amount=base.n_zero_amount if expect.n_zero_amount is None else expect.n_zero_amount,
-        n_zero_quantity=base.n_zero_quantity if expect.n_zero_quantity is None else expect.n_zero_quantity,
-        ingredient_orphans=expect.ingredient_orphans or base.ingredient_orphans,
-        recipe_orphans=expect.recipe_orphans or base.recipe_orphans,
-    )
+def _flavours_in_both_batches(w: Warehouse) -> Column:
+    flavours = w.table("flavours")
+    first, second = (flavours.where(F.col("batch_number") == b).select("flavour_id") for b in (1, 2))
+    return _scalar(first.join(second, "flavour_id", "left_semi"), F.count_distinct("flavour_id"))
+
+
+def _ingredients_without_provider(w: Warehouse) -> tuple[Column, Column]:
+    ingredients, providers = w.table("ingredients"), w.table("providers").select(F.col("provider_id").alias("__p"))
+    n = _scalar(ingredients.join(providers, ingredients["provider_id"] == providers["__p"], "left_anti"), F.count(F.lit(1)))
+    return n, n
+
+
+def _zeros(w: Warehouse, column: str) -> Column:
+    return _scalar(w.table("sales_transactions"), F.count_if(F.col(column) == 0))
+
+
+def _resolve(w: Warehouse, expect: Expectations | None, *needed: str) -> Expectations:
+    """The caller's figures; those of ``needed`` that are not given are counted in the sources they describe."""
+    e = expect or Expectations()
+    counted = {
+        "row_counts": lambda: {t: _row_count_in_source(w, t) for t in ROW_COUNT_MARTS if t not in e.row_counts} | e.row_counts,
+        "n_flavours": lambda: _flavours_in_both_batches(w),
+        "n_zero_amount": lambda: _zeros(w, "amount_dollar"),
+        "n_zero_quantity": lambda: _zeros(w, "quantity_liters"),
+        "ingredient_orphans": lambda: _ingredients_without_provider(w),
+        "recipe_orphans": lambda: (0, _scalar(w.table("recipes"), F.count(F.lit(1))) * F.lit(e.recipe_orphan_share)),
+    }
+    names = needed or tuple(counted)
+    return replace(e, **{n: counted[n]() for n in names if n == "row_counts" or getattr(e, n) is None})
 
 
 # ---------------------------------------------------------------- rule sets
@@ -333,7 +323,7 @@ def foreign_keys_current(w: Warehouse) -> DataFrame:
 
 
 def known_orphans(w: Warehouse, expect: Expectations | None = None) -> DataFrame:
-    e = _resolve(w, expect)
+    e = _resolve(w, expect, "ingredient_orphans", "recipe_orphans")
     return union_reports(known_orphan_checks(w, e.ingredient_orphans, e.recipe_orphans))
 
 
@@ -367,18 +357,18 @@ def ranges(w: Warehouse) -> DataFrame:
 
 
 def known_anomalies(w: Warehouse, expect: Expectations | None = None) -> DataFrame:
-    e = _resolve(w, expect)
+    e = _resolve(w, expect, "n_zero_amount", "n_zero_quantity")
     return evaluate_rules(w.fct_sales_transactions, anomaly_rules(e.n_zero_amount, e.n_zero_quantity))
 
 
 def row_count_checks(w: Warehouse, expect: Expectations | None = None) -> DataFrame:
-    e = _resolve(w, expect)
+    e = _resolve(w, expect, "row_counts")
     rules = row_count_rules(e.row_counts)
     return union_reports([evaluate_rules(w.table(t), rules[t]) for t in ROW_COUNT_MARTS])
 
 
 def distinct_count(w: Warehouse, expect: Expectations | None = None) -> DataFrame:
-    e = _resolve(w, expect)
+    e = _resolve(w, expect, "n_flavours")
     return evaluate_rules(w.dim_flavours, [distinct_flavours_rule(e.n_flavours)])
 
 

@@ -27,6 +27,8 @@ INGEST_SCHEMA = "table_name string, loaded boolean, row_count bigint"
 COUNT_SCHEMA = "table_name string, row_count bigint"
 AUDIT_SCHEMA = "layer string, table_name string, row_count bigint"
 
+INGEST_REPORT = "raw_ingest"
+
 log = logging.getLogger(__name__)
 
 
@@ -65,7 +67,9 @@ def ingest_raw(
         if found[spec.name] is None:
             log.warning("source %s not found at %s; skipped", spec.name, spec.path(source_dir))
     counts = store.write_all("raw", {name: df for name, df in found.items() if df is not None})
-    return [(spec.name, spec.name in counts, counts.get(spec.name)) for spec in specs]
+    report = [(spec.name, spec.name in counts, counts.get(spec.name)) for spec in specs]
+    store.write("reports", INGEST_REPORT, spark.createDataFrame(report, INGEST_SCHEMA))
+    return report
 
 
 def _stored(store: LayerStore, layer: str) -> dict[str, DataFrame]:
@@ -85,6 +89,10 @@ def build_layer(store: LayerStore, layer: str, inputs: dict[str, DataFrame]) ->
 
 
 def build_staging(store: LayerStore) -> dict[str, int]:
+    """Build staging from the last raw load; a source that load missed is an error, even if an older copy is stored."""
+    missing = store.read("reports", INGEST_REPORT).where("not loaded").select("table_name").collect()
+    if missing:
+        raise MissingTableError(f"raw table {', '.join(sorted(r[0] for r in missing))} is missing from the last load of {store.root}")
     return build_layer(store, "staging", _stored(store, "raw"))
 
 

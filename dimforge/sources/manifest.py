@@ -47,6 +47,8 @@ class SourceSpec:
     format: str = "parquet"
     # Text that stands for NULL in a CSV file; an empty field by default.
     null_value: str = ""
+    # Quoted fields of a CSV file may hold line breaks; such a file is read by one task.
+    multi_line: bool = False
 
     @property
     def schema(self) -> str:

@@ -20,12 +20,15 @@ def read_csv_source(
     encoding: str = "UTF-8",
     null_value: str = "",
     infer_types: bool = False,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read a delimited file with a header row.
 
     Fields may be quoted; a quoted field may hold the delimiter, and two
-    double quotes inside it stand for one. Lines may end in CRLF, and a line
-    break inside a quoted field is read as a single newline. With a
+    double quotes inside it stand for one. Lines may end in CRLF. Large
+    files are split over many tasks; only files with line breaks inside quoted
+    fields need ``multi_line``, which reads each file in one task and such a
+    break as a single newline. With a
     declared schema nothing is inferred, so text such as ``00123`` keeps its
     zeros when declared as string; without one every column is read as text,
     unless ``infer_types`` asks Spark to sample the file for types (for
@@ -42,7 +45,7 @@ def read_csv_source(
         .option("quote", '"')
         .option("escape", '"')
         .option("encoding", encoding)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -59,16 +62,18 @@ def read_source(spark: SparkSession, spec: SourceSpec, source_dir: str) -> DataF
     """Read one source of the manifest from ``source_dir``."""
     path = spec.path(source_dir)
     if spec.format == "csv":
-        return read_csv_source(spark, path, spec.schema, null_value=spec.null_value)
+        return read_csv_source(spark, path, spec.schema, null_value=spec.null_value, multi_line=spec.multi_line)
     return spark.read.format(spec.format).load(path)
 
 
 def try_read_source(spark: SparkSession, spec: SourceSpec, source_dir: str) -> DataFrame | None:
-    """The source as a DataFrame, or None when its file cannot be found or read."""
+    """The source as a DataFrame, or None when there is no such file or its folder is empty."""
     try:
         df = read_source(spark, spec, source_dir)
         df.schema
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
     return df
 

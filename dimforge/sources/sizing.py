@@ -51,11 +51,10 @@ def plan_shuffle_partitions(
     target_bytes: int = 256 * MB,
     expansion: float = 2.0,
     minimum: int = 8,
-    maximum: int = 200_000,
 ) -> int:
     """Partitions so that ``total_bytes * expansion`` (decoded, in shuffle) splits into ``target_bytes`` pieces."""
     wanted = math.ceil(total_bytes * expansion / target_bytes)
-    return max(minimum, min(maximum, wanted))
+    return max(minimum, wanted)
 
 
 def size_shuffles(

@@ -119,3 +119,13 @@ def test_top_customers_merges_namesakes_and_drops_unknown_customers(spark):
     )
     got = [tuple(r) for r in top_customers_by_sales(sales, customers, n=2).collect()]
     assert sorted(got) == [("Other", 12.0), ("Same", 15.5)]
+
+
+def test_upper_keeps_the_length_of_every_text(spark):
+    from dimforge.functions.text import EXPANDING, upper_text
+
+    text = "aé€𐐨z" + EXPANDING
+    rows = spark.createDataFrame([(text,), (None,), ("",)], "t string").select(upper_text("t").alias("u")).collect()
+    assert [r.u and len(r.u) for r in rows] == [len(text), None, ""]
+    got = dict(zip(text, rows[0].u, strict=True))
+    assert [got[c] for c in "aéßŉﬁǰΐᾳև"] == [*"AÉẞŉﬁǰΐᾼև"]

@@ -71,3 +71,22 @@ def test_merge_with_null_keys_and_untouched_rows(spark):
     incoming = spark.createDataFrame([(2, 25), (None, 7), (3, 30)], schema)
     merged = merge_latest(stored, incoming, ["k"], [F.col("v").desc()])
     assert sorted(merged.collect(), key=lambda r: (r.k is None, r.k or 0)) == [(1, 10), (2, 25), (3, 30), (None, 7)]
+
+
+def test_late_rows_of_a_batch_compete_and_untouched_buckets_keep_their_files(spark, sf001, scratch):
+    w = Warehouse.from_folder(spark, sf001)
+    customers = w.table("customers")
+    table = SnapshotTable(spark, os.path.join(scratch, "halves"), buckets=16)
+    first = F.col("customer_id") % 2 == 0
+    incremental.upsert_customers(table, customers.where(first))
+    assert incremental.upsert_customers(table, customers.where(~first)) == [1, 2, 3]
+    assert sorted(incremental.stored_customers(table).collect()) == sorted(w.dim_customers.collect())
+    before, version = table.live_versions(), table.current_version()
+    assert len(before) == 16
+    # A made-up newest record of one customer changes the bucket of that customer alone.
+    late = customers.limit(1).withColumn("batch_number", F.lit(9)).withColumn("location_city", F.lit("Lyon"))
+    assert incremental.upsert_customers(table, late) == [9]
+    after = table.live_versions()
+    assert sorted(after) == sorted(before) and [b for b in after if after[b] != before[b]] == [b for b in after if after[b] == version + 1]
+    assert sum(after[b] != before[b] for b in after) == 1
+    assert incremental.upsert_customers(table, late) == []

@@ -195,8 +195,8 @@ def test_as_of_join_salts_hot_keys_without_changing_the_result(spark):
         [(7, D(2024, 1, 1), D(2024, 6, 1), "a"), (7, D(2024, 6, 1), None, "b"), (8, D(2024, 3, 1), None, "c")],
         "flavour_id bigint, valid_from date, valid_to date, label string",
     )
-    plain = as_of_join(sales, versions, "flavour_id", "transaction_date", ["label"], salt_buckets=0)
-    salted = as_of_join(sales, versions, "flavour_id", "transaction_date", ["label"], salt_buckets=8, hot_share=0.1)
+    plain = as_of_join(sales, versions, "flavour_id", "transaction_date", ["label"], salted=False)
+    salted = as_of_join(sales, versions, "flavour_id", "transaction_date", ["label"], hot_share=0.1)
     assert salted.columns == plain.columns
     assert sorted(salted.collect()) == sorted(plain.collect())
     assert salted.count() == 3000

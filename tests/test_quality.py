@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -105,3 +106,23 @@ def test_strict_modes_see_missing_current_rows_and_dangling_versions(spark):
         [(1, "a", D(2024, 1, 1), D(2024, 2, 1), False), (1, "b", D(2024, 2, 1), None, True)], DIM
     )
     assert continuity_check(good, strict=True).collect()[0].observed == 0
+
+
+def test_count_rules_fail_on_wrong_figures_and_read_only_their_sources(spark, sf001, scratch):
+    from dimforge import jobs
+    from dimforge.plans.quality import Expectations
+
+    def alone(*names: str) -> str:
+        """A folder that holds only the named sources."""
+        folder = os.path.join(scratch, "-".join(names))
+        os.makedirs(folder)
+        for name in names:
+            os.symlink(f"{sf001}/{name}.parquet", f"{folder}/{name}.parquet")
+        return folder
+
+    sales, flavours, links = alone("sales_transactions"), alone("flavours"), alone("ingredients", "providers", "recipes")
+    counts = alone("customers", "providers", "raw_materials", "ingredients", "sales_transactions")
+    wrong = Expectations({"dim_customers": 1}, 1, 1, 1, (10**9, 10**9), (10**9, 10**9 + 1))
+    for job, folder in ((jobs.dq_known_anomaly, sales), (jobs.dq_distinct_count, flavours), (jobs.dq_known_orphans, links), (jobs.dq_row_count, counts)):
+        assert any(r.passed for r in job(spark, folder).collect()), job.__name__
+        assert not all(r.passed for r in job(spark, folder, wrong).collect()), job.__name__

@@ -17,7 +17,7 @@ def test_csv_quotes_crlf_and_declared_types(spark, scratch):
     data = 'id,name,code\r\n1,"a,""b""",00123\r\n2,β,  7\r\n3,,"x\r\ny"'
     with open(path, "w", encoding="utf-8", newline="") as fh:
         fh.write(data)
-    rows = read_csv_source(spark, path, "id bigint, name string, code string").orderBy("id").collect()
+    rows = read_csv_source(spark, path, "id bigint, name string, code string", multi_line=True).orderBy("id").collect()
     # A line break inside a quoted field is read as a single newline.
     assert [tuple(r) for r in rows] == [(1, 'a,"b"', "00123"), (2, "β", "  7"), (3, None, "x\ny")]
 
@@ -51,7 +51,7 @@ def test_shuffle_sizing_from_source_bytes(spark, sf001):
     on_disk = sum(os.path.getsize(f"{sf001}/{n}.parquet") for n in (
         "customers", "providers", "raw_materials", "ingredients", "flavours", "recipes", "sales_transactions"))
     assert total == on_disk
-    assert plan_shuffle_partitions(100 * 1024**4, target_bytes=256 * MB) == 200_000
+    assert plan_shuffle_partitions(100 * 1024**4, target_bytes=256 * MB) == 819_200
     assert plan_shuffle_partitions(10 * 1024**3, target_bytes=256 * MB) == 80
     assert plan_shuffle_partitions(1024, minimum=8) == 8
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import os
 import shutil
 
@@ -116,3 +117,16 @@ def test_catalog_matches_the_tables_a_build_writes(spark, sf001, scratch):
     catalog = sorted(tuple(r) for r in jobs.warehouse_catalog(spark, sf001).collect())
     assert catalog == written
     assert len({(l, t) for l, t, *_ in catalog}) == 28
+
+
+def test_rebuild_fails_when_a_source_has_gone(spark, sf001, scratch):
+    from dimforge.sources.manifest import MANIFEST
+
+    store = LayerStore(spark, f"{scratch}/again")
+    ingest_raw(spark, sf001, store)
+    build_staging(store)
+    gone = [dataclasses.replace(s, file="gone.parquet") if s.name == "flavours" else s for s in MANIFEST]
+    report = {name: loaded for name, loaded, _ in ingest_raw(spark, sf001, store, gone)}
+    assert [name for name, loaded in report.items() if not loaded] == ["flavours"]
+    with pytest.raises(MissingTableError, match="flavours"):
+        build_staging(store)
