@@ -63,21 +63,30 @@ class Logistic:
 
     @classmethod
     def fit(cls, x: np.ndarray, y: np.ndarray, ridge: float = 3.0) -> Logistic:
-        mean, scale = x.mean(axis=0), x.std(axis=0) + 1e-6
-        z = np.hstack([(x - mean) / scale, np.ones((len(x), 1))]).astype(np.float64)
-        w = np.zeros(z.shape[1])
+        """Fit on all rows, of which only a block at a time is held in double precision."""
+        blocks = [slice(i, i + 1000) for i in range(0, len(x), 1000)]
+        mean = sum(x[b].sum(axis=0, dtype=np.float64) for b in blocks) / len(x)
+        scale = np.sqrt(sum(((x[b] - mean) ** 2).sum(axis=0) for b in blocks) / len(x)) + 1e-6
+        w = np.zeros(x.shape[1] + 1)
         penalty = np.full(len(w), ridge)
         penalty[-1] = 1e-6
         for _ in range(12):
-            p = 1 / (1 + np.exp(-np.clip(z @ w, -30, 30)))
-            step = np.linalg.solve((z.T * (p * (1 - p) + 1e-6)) @ z + np.diag(penalty), z.T @ (p - y) + penalty * w)
+            slope, curve = penalty * w, np.diag(penalty)
+            for b in blocks:
+                z = np.hstack([(x[b] - mean) / scale, np.ones((len(x[b]), 1))])
+                p = 1 / (1 + np.exp(-np.clip(z @ w, -30, 30)))
+                slope += z.T @ (p - y[b])
+                curve += (z.T * (p * (1 - p) + 1e-6)) @ z
+            step = np.linalg.solve(curve, slope)
             w -= step
             if abs(step).max() < 1e-4:
                 break
         return cls(w, mean, scale)
 
     def logit(self, x: np.ndarray) -> np.ndarray:
-        return np.clip((x - self.mean) / self.scale @ self.weights[:-1] + self.weights[-1], -30, 30)
+        weights = self.weights[:-1] / self.scale
+        parts = [x[i : i + 1000] @ weights for i in range(0, len(x), 1000)]
+        return np.clip(np.concatenate([*parts, []]) - self.mean @ weights + self.weights[-1], -30, 30)
 
     def probability(self, x: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-self.logit(x)))
@@ -161,14 +170,16 @@ def train(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABELLED
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                views = (pa.array([row.tobytes() for row in v.astype(np.float32)], pa.binary()) for v in _views(batch.columns[2:]))
+                views = (pa.array([row.tobytes() for row in v.astype(np.float16)], pa.binary()) for v in _views(batch.columns[2:]))
                 yield pa.record_batch([*batch.columns[:2], *views], names=["doc_id", "good", "text", "record"])
 
     rows = docs.select("doc_id", *VIEWS).join(F.broadcast(wanted), "doc_id")  # most_labelled + most_unlabelled ids at most
     rows = rows.select(F.col("doc_id").cast("long"), F.col("good").cast("int"), F.col("text"), "source", "lang", F.col("n_chars").cast("long"))
     table = rows.mapInArrow(run, "doc_id long, good int, text binary, record binary").toArrow().sort_by("doc_id")
     good = table["good"].to_numpy(zero_copy_only=False).astype(float)
-    views = [np.frombuffer(b"".join(table[v].to_pylist()), np.float32).reshape(len(good), -1) if len(good) else np.zeros((0, 1)) for v in ("text", "record")]
+    views = [np.frombuffer(b"".join(table[v].to_pylist()), np.float16).reshape(len(good), -1) if len(good) else np.zeros((0, 1)) for v in ("text", "record")]
+    del table
+    pa.default_memory_pool().release_unused()
     has = ~np.isnan(good)
     y = good[has]
     if min((y > 0).sum(), (y <= 0).sum()) < 8:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimforge.llm.files import compressor, decompressor, locate, new_file, train_dictionary
-from dimforge.llm.tokens import Encoder, read_definition, worker_tool
+from dimforge.llm.tokens import Encoder, load, read_definition, worker_tool
 from dimforge.sources.workspace import work_dir
 
 INDEX = np.dtype([("doc_id", "<i8"), ("no_id", "?"), ("end", "<u8"), ("ids", "<u4")])
@@ -61,7 +61,7 @@ def write_tokens(
     text = read_definition(tokenizer_path)
     definition = spark.sparkContext.broadcast(text)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    width = 2 if max(end_id, worker_tool(Encoder, text).tokenizer.get_vocab_size() - 1) < 1 << 16 else 4
+    width = 2 if max(end_id, load(text).get_vocab_size() - 1) < 1 << 16 else 4
     samples = [np.frombuffer(s, "<u4").astype(f"<u{width}").tobytes() for s in _sample(rows, definition, sample_docs, sample_ids)]
     dictionary = train_dictionary(samples)
     digest = hashlib.sha256(dictionary).hexdigest()
