@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from dimforge.operators.merge import SnapshotTable
-from dimforge.plans import analytics, audits, history, incremental, quality
+from dimforge.operators.merge import SnapshotTable, batch_numbers
+from dimforge.plans import analytics, audits, history, incremental, planning, quality, quarantine, refresh
 from dimforge.plans import warehouse as build
 from dimforge.plans.graph import LAYER_OF, LAYERS, Warehouse
 from dimforge.sources.layers import LayerStore
@@ -298,6 +298,38 @@ def table_overwrite(spark: SparkSession, source_dir: str) -> DataFrame:
     return build.overwrite_table(store, "published", "dim_customers", dim_customers(spark, source_dir))
 
 
+def facts_quarantine_load(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Publish the facts without rows that break a rule; returns the quarantined rows with their reasons."""
+    store = LayerStore(spark, store_dir) if store_dir else _store(spark, "facts_quarantine")
+    return quarantine.load_facts(_w(spark, source_dir), store)
+
+
+# ---------------------------------------------------------------- planning
+
+
+def sales_restatement_by_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reported revenue of each quarter after each batch, and what the batch changed."""
+    sales = _w(spark, source_dir).table("sales_transactions")
+    return planning.revenue_restatements(incremental.sales_rows(sales), batch_numbers(sales))
+
+
+def flavour_abc_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stock classes A, B and C of all flavours by revenue."""
+    w = _w(spark, source_dir)
+    return planning.stock_classes(w.stg_flavours, w.fct_sales_transactions, work_dir(spark, "flavour_abc"))
+
+
+def flavour_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly litres per flavour for the three months from October 2024, forecast and actual."""
+    return planning.demand_forecast(incremental.sales_rows(_w(spark, source_dir).table("sales_transactions")))
+
+
+def provider_supply_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recipe lines, flavours and sales that depend on each provider."""
+    w = _w(spark, source_dir)
+    return planning.provider_dependence(w.fct_recipe_composition, w.dim_ingredients, w.dim_providers, w.fct_sales_transactions)
+
+
 # ------------------------------------------------------ incremental merges
 
 
@@ -315,6 +347,13 @@ def sales_fact_incremental_merge(spark: SparkSession, source_dir: str, store_dir
     return incremental.stored_sales(table)
 
 
+def warehouse_batch_refresh(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Apply every delivery of extracts to a lasting warehouse; returns what each changed in each mart."""
+    target = refresh.LivingWarehouse(spark, store_dir or work_dir(spark, "warehouse_refresh"))
+    refresh.apply_deliveries(target, _w(spark, source_dir))
+    return target.changes()
+
+
 # ---------------------------------------------------------------- streams
 
 

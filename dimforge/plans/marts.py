@@ -118,28 +118,36 @@ def fct_provider_inventory(stg_ingredients: DataFrame, int_providers: DataFrame)
     )
 
 
-def fct_recipe_composition(int_recipes: DataFrame) -> DataFrame:
-    """Recipe lines with each component's share of the ratio total (fractions of 1, 4 places)."""
+RECIPE_FACT_COLUMNS = (
+    "recipe_key",
+    "recipe_id",
+    "raw_material_id",
+    "raw_material_ratio",
+    "flavour_id",
+    "flavour_ratio",
+    "ingredient_id",
+    "ingredient_ratio",
+    "total_ratio",
+    "raw_material_pct",
+    "flavour_pct",
+    "ingredient_pct",
+    "heat_process",
+    "yield_percentage",
+    "batch_number",
+)
+
+
+def recipe_rows(int_recipes: DataFrame) -> DataFrame:
+    """Recipe fact rows, plus the extract date."""
     shares = component_shares(
         int_recipes,
         ["raw_material_ratio", "flavour_ratio", "ingredient_ratio"],
         "total_ratio",
         ["raw_material_pct", "flavour_pct", "ingredient_pct"],
     )
-    return shares.select(
-        "recipe_key",
-        "recipe_id",
-        "raw_material_id",
-        "raw_material_ratio",
-        "flavour_id",
-        "flavour_ratio",
-        "ingredient_id",
-        "ingredient_ratio",
-        "total_ratio",
-        "raw_material_pct",
-        "flavour_pct",
-        "ingredient_pct",
-        "heat_process",
-        "yield_percentage",
-        "batch_number",
-    )
+    return shares.select(*RECIPE_FACT_COLUMNS, "generation_date")
+
+
+def fct_recipe_composition(int_recipes: DataFrame) -> DataFrame:
+    """Recipe lines with each component's share of the ratio total (fractions of 1, 4 places)."""
+    return recipe_rows(int_recipes).select(*RECIPE_FACT_COLUMNS)

@@ -615,6 +615,111 @@ DQ_SUITE = (
     + "\n) SELECT check_name, table_name, observed, passed, bool_and(passed) OVER () AS gate_passed FROM r"
 )
 
+# ----------------------------------------------------- planning and publishing
+
+_SALES_ROWS = f"""
+SELECT s.*, CAST(year(transaction_date) AS VARCHAR) || '-Q' || CAST(quarter(transaction_date) AS VARCHAR)
+         AS transaction_year_quarter
+FROM ({STG_SALES_TRANSACTIONS}) s"""
+_SALES_ORDER = """batch_number DESC NULLS LAST, generation_date DESC NULLS LAST, amount_dollars DESC NULLS LAST,
+  customer_id ASC NULLS LAST, flavour_id ASC NULLS LAST, quantity_liters ASC NULLS LAST,
+  transaction_date ASC NULLS LAST, transaction_country ASC NULLS LAST, transaction_town ASC NULLS LAST,
+  postal_code ASC NULLS LAST"""
+
+# The state after each batch is ranked anew from all rows up to it.
+SALES_RESTATEMENT_BY_BATCH = f"""
+WITH f AS ({_SALES_ROWS}),
+b AS (SELECT batch_number AS b, lag(batch_number) OVER (ORDER BY batch_number) AS earlier
+      FROM (SELECT DISTINCT batch_number FROM f WHERE batch_number IS NOT NULL)),
+known AS (SELECT b, earlier, transaction_id, transaction_year_quarter AS q, amount_dollars
+          FROM b JOIN f ON f.batch_number <= b.b
+          QUALIFY row_number() OVER (PARTITION BY b, transaction_id ORDER BY {_SALES_ORDER}) = 1),
+totals AS (SELECT b, earlier, q, count(*) AS lines, coalesce(sum({_cents('amount_dollars')}), 0) AS cents
+           FROM known GROUP BY ALL),
+compared AS (SELECT n.b, n.q, count(*) FILTER (WHERE o.b IS NULL) AS new_lines,
+                    count(*) FILTER (WHERE o.b IS NOT NULL AND n.amount_dollars IS DISTINCT FROM o.amount_dollars)
+                      AS corrected_lines
+             FROM known n LEFT JOIN known o ON o.b = n.earlier AND o.transaction_id IS NOT DISTINCT FROM n.transaction_id
+             GROUP BY ALL)
+SELECT t.b AS batch_number, t.q AS transaction_year_quarter, t.lines, {_dollars('t.cents')} AS amount,
+       {_dollars('(t.cents - coalesce(o.cents, 0))')} AS amount_change, c.new_lines, c.corrected_lines
+FROM totals t JOIN compared c ON c.b = t.b AND c.q IS NOT DISTINCT FROM t.q
+LEFT JOIN totals o ON o.b = t.earlier AND o.q IS NOT DISTINCT FROM t.q"""
+
+FLAVOUR_ABC_CLASSES = f"""
+WITH a AS (SELECT flavour_id, coalesce(sum(cents), 0) AS cents
+           FROM (SELECT flavour_id, {_cents('amount_dollars')} AS cents FROM ({FCT_SALES_TRANSACTIONS})
+                 UNION ALL SELECT flavour_id, 0 FROM ({STG_FLAVOURS}))
+           WHERE flavour_id IS NOT NULL GROUP BY flavour_id),
+r AS (SELECT *, row_number() OVER o AS sales_rank, sum(cents) OVER (o ROWS UNBOUNDED PRECEDING) AS upto,
+             sum(cents) OVER () AS total
+      FROM a WINDOW o AS (ORDER BY cents DESC, flavour_id))
+SELECT flavour_id, {_dollars('cents')} AS amount, sales_rank,
+       CASE WHEN total > 0 THEN CAST(upto AS DOUBLE) / CAST(total AS DOUBLE) END AS cumulative_share,
+       CASE WHEN total <= 0 THEN 'C' WHEN (upto - cents) * 100 < total * 80 THEN 'A'
+            WHEN (upto - cents) * 100 < total * 95 THEN 'B' ELSE 'C' END AS abc_class
+FROM r"""
+
+PROVIDER_SUPPLY_RISK = f"""
+WITH lines AS (SELECT row_number() OVER () AS line, flavour_id, ingredient_id FROM ({FCT_RECIPE_COMPOSITION})),
+supplied AS (SELECT DISTINCT i.ingredient_id, p.provider_id
+             FROM ({DIM_INGREDIENTS}) i JOIN ({DIM_PROVIDERS}) p ON p.provider_id = i.provider_id),
+used AS (SELECT s.provider_id, l.flavour_id, count(*) AS n
+         FROM lines l LEFT JOIN supplied s ON s.ingredient_id = l.ingredient_id GROUP BY ALL),
+sold AS (SELECT l.flavour_id, l.n, s.liters, s.cents
+         FROM (SELECT flavour_id, count(*) AS n FROM lines GROUP BY ALL) l
+         JOIN (SELECT flavour_id, sum(quantity_liters) AS liters, sum({_cents('amount_dollars')}) AS cents
+               FROM ({FCT_SALES_TRANSACTIONS}) GROUP BY ALL) s ON s.flavour_id = l.flavour_id)
+SELECT p.provider_id, p.provider_name, CAST(coalesce(sum(u.n), 0) AS BIGINT) AS recipe_lines,
+       count(u.flavour_id) AS flavours,
+       coalesce(sum(CAST(u.n AS DOUBLE) / s.n * s.liters), 0.0) AS liters_at_risk,
+       coalesce(sum(CAST(u.n AS DOUBLE) / s.n * s.cents), 0.0) / 100.0 AS amount_at_risk
+FROM (SELECT provider_id, provider_name FROM ({DIM_PROVIDERS}) UNION ALL SELECT NULL, NULL) p
+LEFT JOIN used u ON u.provider_id IS NOT DISTINCT FROM p.provider_id
+LEFT JOIN sold s ON s.flavour_id = u.flavour_id
+GROUP BY p.provider_id, p.provider_name"""
+
+
+def _lacks(column: str, parent: str, key: str) -> str:
+    return f"({column} IS NULL OR {column} NOT IN (SELECT {key} FROM ({parent}) WHERE {key} IS NOT NULL))"
+
+
+def _reasons(rules: dict[str, str]) -> str:
+    named = ", ".join(f"CASE WHEN {rule} THEN '{name}' END" for name, rule in sorted(rules.items()))
+    return f"list_filter([{named}], lambda x: x IS NOT NULL)"
+
+
+_SALES_REASONS = {
+    "primary_key": f"row_number() OVER (PARTITION BY transaction_id ORDER BY {_SALES_ORDER}) > 1",
+    "sales_customer": _lacks("customer_id", DIM_CUSTOMERS, "customer_id"),
+    "sales_date": _lacks("transaction_date", DIM_DATE, "date_key"),
+    "sales_current_flavour": _lacks("flavour_id", _CURRENT, "flavour_id"),
+    "amount_not_negative": "amount_dollars < 0",
+    "quantity_not_negative": "quantity_liters < 0",
+}
+_RECIPE_ORDER = ", ".join(
+    f"{c} ASC NULLS LAST"
+    for c in (
+        "recipe_id", "raw_material_id", "raw_material_ratio", "flavour_id", "flavour_ratio", "ingredient_id",
+        "ingredient_ratio", "total_ratio", "heat_process", "yield_percentage", "batch_number",
+    )
+)
+_RECIPE_REASONS = {
+    "primary_key": f"row_number() OVER (PARTITION BY recipe_key ORDER BY generation_date DESC NULLS LAST, {_RECIPE_ORDER}) > 1",
+    "recipe_raw_material": _lacks("raw_material_id", DIM_RAW_MATERIALS, "raw_material_id"),
+    "recipe_current_flavour": _lacks("flavour_id", _CURRENT, "flavour_id"),
+    "ratio_sum": "total_ratio < 0.99 OR total_ratio > 1.01",
+    "ratios_0_1": " OR ".join(f"{c}_ratio < 0 OR {c}_ratio > 1" for c in ("raw_material", "flavour", "ingredient")),
+    "yield_0_100": "yield_percentage < 0 OR yield_percentage > 100",
+}
+FACTS_QUARANTINE_LOAD = f"""
+SELECT * FROM (
+  SELECT 'fct_sales_transactions' AS table_name, CAST(transaction_id AS VARCHAR) AS row_key, batch_number,
+         {_reasons(_SALES_REASONS)} AS reasons FROM ({STG_SALES_TRANSACTIONS})
+  UNION ALL
+  SELECT 'fct_recipe_composition', recipe_key, batch_number, {_reasons(_RECIPE_REASONS)} FROM ({INT_RECIPES}))
+WHERE len(reasons) > 0"""
+
 # Statement per job name.
 STATEMENTS: dict[str, str] = {
     "stg_customers": STG_CUSTOMERS,
@@ -682,4 +787,8 @@ STATEMENTS: dict[str, str] = {
     "dq_row_count": DQ_ROW_COUNT,
     "dq_distinct_count": DQ_DISTINCT_COUNT,
     "dq_suite": DQ_SUITE,
+    "sales_restatement_by_batch": SALES_RESTATEMENT_BY_BATCH,
+    "flavour_abc_classes": FLAVOUR_ABC_CLASSES,
+    "provider_supply_risk": PROVIDER_SUPPLY_RISK,
+    "facts_quarantine_load": FACTS_QUARANTINE_LOAD,
 }
