@@ -233,10 +233,13 @@ def dq_distinct_count(spark: SparkSession, source_dir: str, expect: quality.Expe
 def dq_suite(spark: SparkSession, source_dir: str, expect: quality.Expectations | None = None) -> DataFrame:
     """Evaluate all rules, write the report (``reports/dq_suite``) and return the stored report.
 
-    ``gate_passed`` on every row signals whether the whole gate passed.
+    ``gate_passed`` on every row signals whether the whole gate passed. The dimensions,
+    which many rules look at, are stored first and so built only once.
     """
-    store = LayerStore(spark, work_dir(spark, "dq_suite"))
-    store.write("reports", "dq_suite", quality.suite(_w(spark, source_dir), expect))
+    w, store = _w(spark, source_dir), LayerStore(spark, work_dir(spark, "dq_suite"))
+    store.write_all("marts", {t: w.table(t) for t in quality.SHARED_MARTS})
+    w = w.with_tables({t: store.read("marts", t) for t in quality.SHARED_MARTS})
+    store.write("reports", "dq_suite", quality.suite(w, expect))
     return store.read("reports", "dq_suite")
 
 

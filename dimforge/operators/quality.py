@@ -114,41 +114,34 @@ def evaluate_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return aggregated.select(F.inline(rows))
 
 
-def orphan_count(
-    child: DataFrame,
-    fk: str,
-    parent: DataFrame,
-    pk: str,
-) -> DataFrame:
-    """One row, ``observed``: child rows whose ``fk`` equals no parent ``pk``.
-
-    A NULL foreign key is always an orphan. The child is first reduced to one
-    row per distinct key with its row count, so the anti-join moves distinct
-    keys rather than rows.
+@dataclass(frozen=True)
+class ForeignKey:
+    """A check that every value of ``column`` is a ``key`` of ``parent``."""
+
+    check_name: str
+    column: str
+    parent: DataFrame
+    key: str
+    passes: Callable[[Column], Column] = field(default=is_zero)
+
+
+def foreign_key_report(child: DataFrame, table_name: str, foreign_keys: Sequence[ForeignKey]) -> DataFrame:
+    """A report row per foreign key with the number of rows whose value the parent lacks.
+
+    A NULL value is always an orphan. All keys are checked in one pass over the table:
+    it is first reduced to one row per check and distinct value with its row count,
+    so a single anti-join moves distinct values rather than rows.
     """
-    keys = child.groupBy(F.col(fk).alias("__fk")).agg(F.count(F.lit(1)).alias("__rows"))
-    parents = parent.select(F.col(pk).alias("__pk"))
-    orphans = keys.join(parents, keys["__fk"] == parents["__pk"], "left_anti")
-    return orphans.agg(F.coalesce(F.sum("__rows"), F.lit(0)).cast("bigint").alias("observed"))
-
-
-def orphan_rule(
-    check_name: str,
-    table_name: str,
-    child: DataFrame,
-    fk: str,
-    parent: DataFrame,
-    pk: str,
-    passes: Callable[[Column], Column] = is_zero,
-) -> DataFrame:
-    """A report row for an orphan count."""
-    observed = orphan_count(child, fk, parent, pk)
-    return observed.select(
-        F.lit(check_name).alias("check_name"),
-        F.lit(table_name).alias("table_name"),
-        F.col("observed"),
-        F.coalesce(passes(F.col("observed")), F.lit(False)).alias("passed"),
+    values = F.array(
+        *[F.struct(F.lit(k.check_name).alias("check"), F.col(k.column).cast("string").alias("value")) for k in foreign_keys]
+    )
+    held = child.select(F.inline(values)).groupBy("check", "value").agg(F.count(F.lit(1)).alias("rows"))
+    known = union_reports(
+        [k.parent.select(F.lit(k.check_name).alias("check"), F.col(k.key).cast("string").alias("value")) for k in foreign_keys]
     )
+    orphans = held.join(known, ["check", "value"], "left_anti")
+    rows_of = lambda k: F.coalesce(F.sum(F.when(F.col("check") == k.check_name, F.col("rows"))), F.lit(0))
+    return evaluate_rules(orphans, [Rule(k.check_name, table_name, rows_of(k), k.passes) for k in foreign_keys])
 
 
 def key_rule(check_name: str, table_name: str, key: str) -> Rule:

@@ -22,13 +22,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimforge.operators.quality import (
+    ForeignKey,
     Rule,
     count_where,
     distinct_count_rule,
     equals,
     evaluate_rules,
+    foreign_key_report,
     key_rule,
-    orphan_rule,
     primary_key_report,
     range_rule,
     row_count_rule,
@@ -53,6 +54,9 @@ MART_KEYS: tuple[tuple[str, str], ...] = (
     ("fct_recipe_composition", "recipe_key"),
 )
 
+# Marts that several rules look at; a run over the sources stores them first.
+SHARED_MARTS = ("dim_customers", "dim_providers", "dim_raw_materials", "dim_ingredients", "dim_flavours", "fct_provider_inventory")
+
 ROW_COUNT_MARTS: tuple[str, ...] = (
     "dim_customers",
     "dim_providers",
@@ -185,60 +189,38 @@ def distinct_flavours_rule(n_flavours) -> Rule:
 # ------------------------------------------------------- multi-table checks
 
 
-def foreign_key_checks(w: Warehouse) -> list[DataFrame]:
-    sales, recipes = w.fct_sales_transactions, w.fct_recipe_composition
-    return [
-        orphan_rule("sales_customer", "fct_sales_transactions", sales, "customer_id", w.dim_customers, "customer_id"),
-        orphan_rule("sales_date", "fct_sales_transactions", sales, "transaction_date", w.dim_date, "date_key"),
-        orphan_rule(
-            "recipe_raw_material",
-            "fct_recipe_composition",
-            recipes,
-            "raw_material_id",
-            w.dim_raw_materials,
-            "raw_material_id",
-        ),
-    ]
+def foreign_key_checks(w: Warehouse) -> dict[str, list[ForeignKey]]:
+    return {
+        "fct_sales_transactions": [
+            ForeignKey("sales_customer", "customer_id", w.dim_customers, "customer_id"),
+            ForeignKey("sales_date", "transaction_date", w.dim_date, "date_key"),
+        ],
+        "fct_recipe_composition": [ForeignKey("recipe_raw_material", "raw_material_id", w.dim_raw_materials, "raw_material_id")],
+    }
 
 
-def current_flavour_checks(w: Warehouse) -> list[DataFrame]:
+def current_flavour_checks(w: Warehouse) -> dict[str, list[ForeignKey]]:
     current = current_rows(w.dim_flavours)
-    return [
-        orphan_rule(
-            "sales_current_flavour", "fct_sales_transactions", w.fct_sales_transactions, "flavour_id", current, "flavour_id"
-        ),
-        orphan_rule(
-            "recipe_current_flavour",
-            "fct_recipe_composition",
-            w.fct_recipe_composition,
-            "flavour_id",
-            current,
-            "flavour_id",
-        ),
-    ]
+    return {
+        "fct_sales_transactions": [ForeignKey("sales_current_flavour", "flavour_id", current, "flavour_id")],
+        "fct_recipe_composition": [ForeignKey("recipe_current_flavour", "flavour_id", current, "flavour_id")],
+    }
 
 
-def known_orphan_checks(w: Warehouse, ingredient_band: tuple, recipe_band: tuple) -> list[DataFrame]:
-    return [
-        orphan_rule(
-            "ingredient_without_provider",
-            "dim_ingredients",
-            w.dim_ingredients,
-            "provider_id",
-            w.dim_providers,
-            "provider_id",
-            within(*ingredient_band, closed=True),
-        ),
-        orphan_rule(
-            "recipe_without_ingredient",
-            "fct_recipe_composition",
-            w.fct_recipe_composition,
-            "ingredient_id",
-            w.dim_ingredients,
-            "ingredient_id",
-            within(*recipe_band, closed=False),
-        ),
-    ]
+def known_orphan_checks(w: Warehouse, ingredient_band: tuple, recipe_band: tuple) -> dict[str, list[ForeignKey]]:
+    in_band = within(*ingredient_band, closed=True)
+    return {
+        "dim_ingredients": [ForeignKey("ingredient_without_provider", "provider_id", w.dim_providers, "provider_id", in_band)],
+        "fct_recipe_composition": [
+            ForeignKey("recipe_without_ingredient", "ingredient_id", w.dim_ingredients, "ingredient_id", within(*recipe_band, closed=False))
+        ],
+    }
+
+
+def foreign_key_reports(w: Warehouse, *checks: dict[str, list[ForeignKey]]) -> DataFrame:
+    """All given checks, with one pass over each table."""
+    tables = dict.fromkeys(t for group in checks for t in group)
+    return union_reports([foreign_key_report(w.table(t), t, [k for group in checks for k in group.get(t, [])]) for t in tables])
 
 
 def one_current_check(dim_flavours: DataFrame, max_listed: int = 5, *, strict: bool = False) -> DataFrame:
@@ -315,16 +297,16 @@ def primary_keys(w: Warehouse) -> DataFrame:
 
 
 def foreign_keys(w: Warehouse) -> DataFrame:
-    return union_reports(foreign_key_checks(w))
+    return foreign_key_reports(w, foreign_key_checks(w))
 
 
 def foreign_keys_current(w: Warehouse) -> DataFrame:
-    return union_reports(current_flavour_checks(w))
+    return foreign_key_reports(w, current_flavour_checks(w))
 
 
 def known_orphans(w: Warehouse, expect: Expectations | None = None) -> DataFrame:
     e = _resolve(w, expect, "ingredient_orphans", "recipe_orphans")
-    return union_reports(known_orphan_checks(w, e.ingredient_orphans, e.recipe_orphans))
+    return foreign_key_reports(w, known_orphan_checks(w, e.ingredient_orphans, e.recipe_orphans))
 
 
 def one_current(w: Warehouse) -> DataFrame:
@@ -377,7 +359,7 @@ def suite(w: Warehouse, expect: Expectations | None = None) -> DataFrame:
 
     Rules on the same mart share one aggregation: the key check, ranges,
     anomalies, row counts and distinct counts of a table are computed in
-    a single pass over it.
+    a single pass over it, and a second one checks all of its foreign keys.
     """
     e = _resolve(w, expect)
     per_table: dict[str, list[Rule]] = {t: [key_rule(f"primary_key_{t}", t, k)] for t, k in MART_KEYS}
@@ -391,9 +373,8 @@ def suite(w: Warehouse, expect: Expectations | None = None) -> DataFrame:
     per_table["dim_flavours"].append(distinct_flavours_rule(e.n_flavours))
 
     reports = [evaluate_rules(w.table(t), rules) for t, rules in per_table.items()]
-    reports += foreign_key_checks(w)
-    reports += current_flavour_checks(w)
-    reports += known_orphan_checks(w, e.ingredient_orphans, e.recipe_orphans)
+    orphans = known_orphan_checks(w, e.ingredient_orphans, e.recipe_orphans)
+    reports.append(foreign_key_reports(w, foreign_key_checks(w), current_flavour_checks(w), orphans))
     reports.append(one_current_check(w.dim_flavours).drop("first_offenders"))
     reports.append(continuity_check(w.dim_flavours))
     report = union_reports(reports)

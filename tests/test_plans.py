@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from dimforge import jobs
-from dimforge.plans.graph import LAYERS
+from dimforge.plans.graph import LAYERS, Warehouse
+from dimforge.plans.quality import ROW_COUNT_MARTS, Expectations, suite
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -27,6 +28,9 @@ READ_ONLY_JOBS = [
     "sales_amount_quantiles",
     "provider_batch_diff",
     "scd2_change_stats",
+    "sales_restatement_by_batch",
+    "provider_supply_risk",
+    "flavour_demand_forecast",
 ]
 
 
@@ -42,14 +46,20 @@ def test_no_python_or_cartesian_nodes(spark, sf001, name):
 
 
 def test_quality_suite_plan(spark, sf001):
-    from dimforge.plans.graph import Warehouse
-    from dimforge.plans.quality import suite
-
     plan = _plan(suite(Warehouse.from_folder(spark, sf001)))
     for node in FORBIDDEN:
         assert node not in plan
 
 
+def test_quality_suite_reads_each_fact_twice(spark, sf001):
+    w = Warehouse.from_folder(spark, sf001)
+    given = Expectations({t: 1 for t in ROW_COUNT_MARTS}, 1, 1, 1, (0, 1), (0, 1))
+    plan = _plan(suite(w, given))
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert sum("sales_transactions.parquet" in line for line in scans) == 2
+    assert sum("recipes.parquet" in line for line in scans) == 3  # dim_recipes has a key of its own
+
+
 def test_projection_reaches_the_scan(spark, sf001):
     plan = _plan(jobs.top_customers(spark, sf001))
     assert "ReadSchema: struct<customer_id:bigint,amount_dollar:double>" in plan or "struct<customer_id:bigint,amount_dollar:double>" in plan

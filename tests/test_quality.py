@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from dimforge.operators.quality import evaluate_rules, key_rule, orphan_rule, primary_key_report, range_rule
+from dimforge.operators.quality import ForeignKey, evaluate_rules, foreign_key_report, key_rule, primary_key_report, range_rule
 from dimforge.plans.quality import continuity_check, one_current_check, ratio_sum_rule, validity_rules
 
 D = dt.date
@@ -36,9 +36,9 @@ def test_primary_key_fails_on_empty_null_and_repeated(spark):
 def test_orphans_count_null_keys_and_filtered_parents(spark):
     child = spark.createDataFrame([(1,), (2,), (None,), (3,), (3,)], "fk bigint")
     parent = spark.createDataFrame([(1, True), (2, True), (3, False)], "pk bigint, is_current boolean")
-    r = orphan_rule("fk", "child", child, "fk", parent, "pk").collect()[0]
+    r = foreign_key_report(child, "child", [ForeignKey("fk", "fk", parent, "pk")]).collect()[0]
     assert (r.observed, r.passed) == (1, False)
-    r = orphan_rule("fk_current", "child", child, "fk", parent.where("is_current"), "pk").collect()[0]
+    r = foreign_key_report(child, "child", [ForeignKey("fk_current", "fk", parent.where("is_current"), "pk")]).collect()[0]
     assert (r.observed, r.passed) == (3, False)
 
 
