@@ -1,11 +1,10 @@
 """Find benchmark items in documents, also with some words changed.
 
-Every window of a document that is as long as an item is a candidate. Counting shared
-word pairs first rules out, without loss, windows that are too far from every item. The
-rest go through the CGK embedding: a random walk that repeats or passes on each word, so
-that a few edits of a text become a few differing places of its walk. Samples of places,
-repeated until the wanted recall is reached, are hashed and looked up among the items'
-own. An exact edit distance decides on each candidate.
+An edit spoils at most two of an item's pairs of neighbouring words, so a place that
+holds the item has a known number of its pairs close together. An index from pairs to
+items counts them for each stretch of a document. This leaves few items and places, and
+rules out none that is near enough, whatever the item's length and the kind of edits.
+An exact edit distance decides on the rest.
 """
 
 from __future__ import annotations
@@ -19,10 +18,8 @@ from pyspark.sql import functions as F
 
 _BLANK = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 MIN_WORDS = 5
-SAMPLED = 3
-BANDS = 8
-MOST_WALKS = 64
-_ROWS, _WINDOWS = 1 << 14, 1 << 11
+#: Words of a document whose pairs are counted together, at least.
+STRETCH = 1 << 11
 MATCH = "doc_id long, item_id long, start_word long, n_words int, edits int"
 
 
@@ -31,180 +28,98 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").lower().encode("utf-8", "surrogatepass").translate(_BLANK).split()
 
 
+def _distances(item: np.ndarray, text: np.ndarray, anywhere: bool) -> np.ndarray:
+    """Word edit distance of item to the text before each place, from its start or from anywhere."""
+    steps = np.arange(len(text) + 1)
+    row = np.zeros(len(text) + 1, np.int64) if anywhere else steps
+    for word in item:
+        best = np.empty_like(row)
+        best[0] = row[0] + 1
+        best[1:] = np.minimum(row[:-1] + (text != word), row[1:] + 1)
+        row = np.minimum.accumulate(best - steps) + steps
+    return row
+
+
 def closest(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
     """(edits, start, end) of the part of text with the smallest word edit distance to item."""
-
-    def scan(a: np.ndarray, b: np.ndarray, anywhere: bool) -> np.ndarray:
-        steps = np.arange(len(b) + 1)
-        row = np.zeros(len(b) + 1, np.int64) if anywhere else steps
-        for word in a:
-            best = np.empty_like(row)
-            best[0] = row[0] + 1
-            best[1:] = np.minimum(row[:-1] + (b != word), row[1:] + 1)
-            row = np.minimum.accumulate(best - steps) + steps
-        return row
-
-    ends = scan(item, text, True)
+    ends = _distances(item, text, True)
     end = int(ends.argmin())
-    back = scan(item[::-1], text[:end][::-1], False)
+    back = _distances(item[::-1], text[:end][::-1], False)
     return int(ends[end]), end - int(back.argmin()), end
 
 
-class Walks:
-    """CGK embeddings of windows, and hashes of sampled places.
-
-    All windows that start at one word share their walk; a shorter window only ends it
-    earlier. So one walk from each start serves the items of every length.
-    """
-
-    def __init__(self, lengths: Iterable[int], walks: int, seed: int):
-        rng = np.random.default_rng(seed)
-        odd = lambda *size: rng.integers(1 << 62, size=size, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-        self.lengths, self.walks = sorted(lengths), walks
-        self.turns = odd(2 * max(self.lengths, default=0), walks, 1)
-        #: Sampled places by length; a window's walk takes about twice as many steps as it has words.
-        places = [rng.integers(2 * n, size=(SAMPLED, walks, BANDS)) for n in self.lengths]
-        self.places = np.stack(places, axis=-1) if places else np.empty((SAMPLED, walks, BANDS, 0), np.int64)
-        self.mix = odd(SAMPLED, walks, BANDS, 1)
-
-    def walk(self, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Word seen and distance from the start at each (step, walk, start)."""
-        symbols = np.concatenate([ids + 3, np.ones(2 * max(self.lengths), ids.dtype)]).astype(np.uint64)
-        shape = (len(self.turns), self.walks, len(starts))
-        seen, gone = np.empty(shape, np.uint64), np.empty(shape, np.int16)
-        at = np.zeros(shape[1:], np.int64)
-        for step, turn in enumerate(self.turns):
-            gone[step] = at
-            seen[step] = word = symbols[starts + at]
-            at += ((word * turn) >> np.uint64(63)).astype(np.int64)
-        return seen, gone
-
-    def hashes(self, kinds: np.ndarray, seen: np.ndarray, gone: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """One hash for each band and window; a window is a length (its place in lengths) and a column of the walks."""
-        length = np.array(self.lengths)[kinds]
-        walk, total = np.arange(self.walks)[:, None, None], length.astype(np.uint64)
-        for places, mix in zip(self.places, self.mix, strict=True):
-            step = places[..., kinds]
-            word = np.where(gone[step, walk, at] < length, seen[step, walk, at], np.uint64(1))
-            total = (total ^ word) * mix
-            total ^= total >> np.uint64(29)
-        return total.reshape(self.walks * BANDS, -1)
+def places(item: np.ndarray, text: np.ndarray, most: int) -> Iterator[tuple[int, int, int]]:
+    """(edits, start, end) of the parts of text within `most` edits of item; they don't overlap."""
+    ends, last = np.flatnonzero(_distances(item, text, True) <= most), 0
+    while len(ends):
+        first = max(last, int(ends[0]) - len(item) - most)
+        edits, start, end = closest(item, text[first : int(ends[0]) + 2 * most])
+        after = int(ends[0]) + 1
+        if edits <= most:
+            yield edits, first + start, first + end
+            last = first + end
+            after = max(after, last + len(item) - most)
+        ends = ends[np.searchsorted(ends, after) :]
 
 
 class Finder:
     """Finds items in texts. items: (item_id, text); those under MIN_WORDS words are left out."""
 
-    def __init__(self, items: Iterable[tuple[int, str | None]], similarity: float = 0.8, recall: float = 0.98, seed: int = 5):
-        self.similarity, self.seed = similarity, seed
+    def __init__(self, items: Iterable[tuple[int, str | None]], similarity: float = 0.8):
+        self.similarity = similarity
         split = [(i, w) for i, text in items if len(w := words(text)) >= MIN_WORDS]
         self.vocabulary = {w: k for k, w in enumerate(sorted({x for _, ws in split for x in ws}))}
         self.ids = [i for i, _ in split]
         self.items = [np.array([self.vocabulary[x] for x in ws], np.int64) for _, ws in split]
-        kinds = [np.unique(self._pairs(x), return_counts=True) for x in self.items]
-        self.pairs = np.unique(np.concatenate([k for k, _ in kinds] or [np.empty(0, np.int64)]))
-        #: Whether some item holds the pair more than once.
-        self.repeated = np.isin(self.pairs, np.concatenate([k[n > 1] for k, n in kinds] or [self.pairs]))
-        self.walks = self._enough_walks(recall)
-        hashes = np.array(self._hashed(self.walks, self.items), np.uint64)
-        order = np.argsort(hashes, axis=None, kind="stable")
-        #: The items' hashes in order, and the item of each.
-        self.hashes = hashes.ravel()[order]
-        self.hashed = np.repeat(np.arange(len(self.items)), hashes.shape[-1])[order]
+        lengths = np.array([len(x) for x in self.items], np.int64)
+        #: Pairs of an item that any place near enough to it shares at least; an edit spoils two.
+        self.shared = lengths - 1 - 2 * np.array([self.edits(n) for n in lengths], np.int64)
+        self.longest = int(lengths.max(initial=0))
+        pairs = np.concatenate([self._pairs(x) for x in self.items] or [np.empty(0, np.int64)])
+        order = np.argsort(pairs, kind="stable")
+        #: All pairs in order; holders[first[i] : first[i + 1]] are the items that hold pair i.
+        self.pairs, first = np.unique(pairs[order], return_index=True)
+        self.first = np.append(first, len(pairs))
+        self.holders = np.repeat(np.arange(len(lengths)), lengths - 1)[order]
 
     def edits(self, length: int) -> int:
         return int((1 - self.similarity) * length + 1e-9)
 
-    def _shared_pairs(self, length: int) -> int:
-        """Word pairs that an item and a window of its length share at least; an edit spoils two."""
-        return max(1, length - 1 - 2 * self.edits(length))
-
     def _pairs(self, ids: np.ndarray) -> np.ndarray:
         return np.where((ids[:-1] >= 0) & (ids[1:] >= 0), ids[:-1] * len(self.vocabulary) + ids[1:], -1)
 
-    def _edited(self, item: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-        """The item with as many random edits as are allowed, at its old length."""
-        out = list(item)
-        for i in range(self.edits(len(item))):
-            if i % 3:
-                out[rng.integers(len(out))] = -1
-            elif i % 2:
-                del out[rng.integers(len(out))]
-            else:
-                out.insert(rng.integers(len(out)), -1)
-        return np.array((out + [-1] * len(item))[: len(item)])
-
-    def _hashed(self, walks: Walks, rows: list[np.ndarray]) -> list[np.ndarray]:
-        zero = np.zeros(1, np.int64)
-        return [walks.hashes(np.array([walks.lengths.index(len(x))]), *walks.walk(x, zero), zero)[:, 0] for x in rows]
-
-    def _enough_walks(self, recall: float) -> Walks:
-        """As many walks as find the wanted share of items with all the edits they may have."""
-        rng, count = np.random.default_rng(self.seed), 4
-        tried = [self.items[k] for k in rng.integers(len(self.items), size=200)] if self.items else []
-        edited = [self._edited(x, rng) for x in tried]
-        while True:
-            walks = Walks({len(x) for x in self.items}, count, self.seed)
-            met = [(a == b).any() for a, b in zip(self._hashed(walks, tried), self._hashed(walks, edited), strict=True)]
-            if count >= MOST_WALKS or not met or np.mean(met) >= recall:
-                return walks
-            count *= 2
-
-    def _windows(self, ids: np.ndarray) -> dict[int, np.ndarray]:
-        """Starts of the windows that could hold an item, by length (its place in walks.lengths).
-
-        A pair that no item holds twice counts once in a window, however often it is repeated.
+    def _candidates(self, pairs: np.ndarray) -> dict[int, list[slice]]:
+        """Items that share enough pairs with a stretch of a document, and those stretches.
+
+        Neighbouring stretches overlap by the longest place, so each place lies within one.
         """
-        pairs = self._pairs(ids)
-        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
-        known = (self.pairs[at] == pairs) & (pairs >= 0)
-        shared = np.concatenate([[0], np.cumsum(known)])
-        out, before = {}, None
-        ends = np.minimum(np.arange(len(pairs)) + self.walks.lengths[-1] - 1, len(pairs))
-        most = (shared[ends] - shared[:-1]).max()
-        for kind, length in enumerate(self.walks.lengths):
-            need = self._shared_pairs(length)
-            if len(ids) < length or most < need:
-                continue
-            starts = np.flatnonzero(shared[length - 1 :] - shared[: len(shared) - length + 1] >= need)
-            if not len(starts):
-                continue
-            if before is None:
-                order = np.argsort(pairs, kind="stable")
-                before = np.full(len(pairs), -1)
-                again = pairs[order[1:]] == pairs[order[:-1]]
-                before[order[1:][again]] = order[:-1][again]
-                before[self.repeated[at]] = -1
-                before[~known] = len(ids)
-            kept = [
-                part[(before[part[:, None] + np.arange(length - 1)] < part[:, None]).sum(axis=1) >= need]
-                for part in np.array_split(starts, len(starts) // _ROWS + 1)
-            ]
-            if len(starts := np.concatenate(kept)):
-                out[kind] = starts
+        overlap = self.longest + self.edits(self.longest)
+        step, out = max(STRETCH, 2 * overlap), {}
+        for start in range(0, max(1, len(pairs) - overlap), step):
+            stretch = slice(start, start + step + overlap)
+            kinds = np.unique(pairs[stretch])
+            kinds = kinds[kinds >= 0]
+            low, count = self.first[kinds], self.first[kinds + 1] - self.first[kinds]
+            entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+            held = np.bincount(self.holders[entry], minlength=len(self.items))
+            for k in np.flatnonzero(held >= self.shared).tolist():
+                out.setdefault(k, []).append(stretch)
         return out
 
-    def _candidates(self, ids: np.ndarray) -> dict[int, np.ndarray]:
-        """Starts of the windows that share a hash with an item, by item."""
-        windows = self._windows(ids)
-        if not windows:
-            return {}
-        kinds = np.repeat(np.array(list(windows)), [len(x) for x in windows.values()])
-        starts = np.concatenate(list(windows.values()))
-        order, found = np.argsort(starts, kind="stable"), []
-        for part in np.array_split(order, len(order) // _WINDOWS + 1):
-            columns, at = np.unique(starts[part], return_inverse=True)
-            hashes = self.walks.hashes(kinds[part], *self.walks.walk(ids, columns), at)
-            low = np.searchsorted(self.hashes, hashes)
-            band, window = np.nonzero(self.hashes[np.minimum(low, len(self.hashes) - 1)] == hashes)
-            low = low[band, window]
-            count = np.searchsorted(self.hashes, hashes[band, window], "right") - low
-            entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-            found.append(np.unique(self.hashed[entry] * len(ids) + np.repeat(starts[part][window], count)))
-        met = np.unique(np.concatenate(found))
-        if not len(met):
-            return {}
-        item, first = np.unique(met // len(ids), return_index=True)
-        return dict(zip(item.tolist(), np.split(met % len(ids), first[1:]), strict=True))
+    def _regions(self, k: int, pairs: np.ndarray, stretches: list[slice]) -> Iterator[tuple[int, int]]:
+        """Separate parts of a document, as (start, end) in words, that hold all places near enough to item k."""
+        need, longest = int(self.shared[k]), len(self.items[k]) + self.edits(len(self.items[k]))
+        if need < 1:
+            yield 0, len(pairs) + 1
+            return
+        own = np.searchsorted(self.pairs, self._pairs(self.items[k]))
+        at = np.unique(np.concatenate([s.start + np.flatnonzero(np.isin(pairs[s], own)) for s in stretches]))
+        low, high = at[: len(at) - need + 1], at[need - 1 :]
+        close = high - low <= longest - 2
+        start, end = np.maximum(high[close] + 2 - longest, 0), low[close] + longest
+        if len(start):
+            cut = np.flatnonzero(start[1:] > end[:-1])
+            yield from zip(start[np.append(0, cut + 1)].tolist(), end[np.append(cut, -1)].tolist(), strict=True)
 
     def find(self, text: str | None) -> list[tuple[int, int, int, int]]:
         """(item_id, start_word, n_words, edits) of each place of a text that holds an item."""
@@ -212,20 +127,17 @@ class Finder:
             return []
         number = self.vocabulary.get
         ids = np.array([number(w, -1) for w in words(text)], np.int64)
-        if len(ids) < MIN_WORDS:
+        if not len(ids):
             return []
+        pairs = self._pairs(ids)
+        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        pairs = np.where(self.pairs[at] == pairs, at, -1)
         out = []
-        for k, starts in self._candidates(ids).items():
+        for k, stretches in self._candidates(pairs).items():
             item = self.items[k]
-            slack = self.edits(len(item))
-            for run in np.split(starts, np.flatnonzero(np.diff(starts) > len(item)) + 1):
-                first = max(0, int(run[0]) - slack)
-                region = ids[first : int(run[-1]) + len(item) + slack]
-                if np.isin(self._pairs(item), self._pairs(region)).sum() < self._shared_pairs(len(item)):
-                    continue
-                edits, start, end = closest(item, region)
-                if edits <= slack:
-                    out.append((self.ids[k], first + start, end - start, edits))
+            for first, end in self._regions(k, pairs, stretches):
+                found = places(item, ids[first:end], self.edits(len(item)))
+                out += [(self.ids[k], first + a, b - a, edits) for edits, a, b in found]
         return out
 
 

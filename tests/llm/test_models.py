@@ -125,6 +125,26 @@ def test_edited_items_are_found(spark):
     assert decontaminate.find_items(table, bench.limit(0)).count() == 0 and decontaminate.without_items(table.limit(0), bench).count() == 0
 
 
+def test_items_with_words_left_out_at_the_end_and_alone():
+    rng = random.Random(6)
+    items = [words(rng, n) for n in (5, 8, 15, 40, 60) for _ in range(20)]
+    finder = decontaminate.Finder([(k, " ".join(x)) for k, x in enumerate(items)])
+    for k, item in enumerate(items):
+        left = sorted(rng.sample(range(len(item)), len(item) - len(item) // 5))
+        part, before = [item[i] for i in left], words(rng, 90)
+        for text in (part, before + part):
+            found = [m for m in finder.find(" ".join(text)) if m[0] == k]
+            assert len(found) == 1 and found[0][1] + found[0][2] <= len(text) and found[0][3] <= len(item) // 5
+
+
+def test_each_place_of_an_item_is_found():
+    rng = random.Random(7)
+    item = words(rng, 20)
+    finder = decontaminate.Finder([(1, " ".join(item))])
+    text = item * 2 + words(rng, 3) + item + words(rng, 5000) + item
+    assert finder.find(" ".join(text)) == [(1, 0, 20, 0), (1, 20, 20, 0), (1, 43, 20, 0), (1, 5063, 20, 0)]
+
+
 def test_closest_part():
     item, text = np.array([1, 2, 3, 4]), np.array([9, 1, 2, 8, 3, 4, 9])
     assert decontaminate.closest(item, text) == (1, 1, 6)
