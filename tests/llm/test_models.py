@@ -137,6 +137,16 @@ def test_items_with_words_left_out_at_the_end_and_alone():
             assert len(found) == 1 and found[0][1] + found[0][2] <= len(text) and found[0][3] <= len(item) // 5
 
 
+def test_long_items_are_found_among_many_short_ones():
+    rng = random.Random(8)
+    items = [words(rng, n) for n in [10] * 300 + [200, 500] * 10]
+    finder = decontaminate.Finder([(k, " ".join(x)) for k, x in enumerate(items)])
+    for k, item in list(enumerate(items))[300:]:
+        left = sorted(rng.sample(range(len(item)), len(item) - len(item) // 5))
+        text = words(rng, 50) + [item[i] for i in left] + words(rng, 50)
+        assert [m[0] for m in finder.find(" ".join(text))] == [k]
+
+
 def test_each_place_of_an_item_is_found():
     rng = random.Random(7)
     item = words(rng, 20)
