@@ -29,6 +29,7 @@ from dimforge.llm.tables import stored
 SEED = 42
 STEP_BITS = 4
 SUBTREE_ROWS = 30_000
+ROW = "row_number_in_store"
 _CHUNK = 1 << 18
 
 
@@ -54,20 +55,21 @@ def simhash(text: bytes | None, shingle_words: int = 3) -> int:
     return int(np.packbits(ones * 2 > len(hashes)).view(">u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """(doc_id, fingerprint) of every row; fingerprint holds the 64 bits in a long."""
+def fingerprints(docs: DataFrame, shingle_words: int = 3, *others: str) -> DataFrame:
+    """(doc_id, others, fingerprint) of every row; others are long columns, fingerprint holds the 64 bits in a long."""
+    names = ["doc_id", *others, "fingerprint"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = np.fromiter(
-                (simhash(t.as_py(), shingle_words) for t in batch.column(1)),
+                (simhash(t.as_py(), shingle_words) for t in batch.column(len(names) - 1)),
                 np.uint64,
                 batch.num_rows,
             )
-            yield pa.record_batch([batch.column(0), pa.array(values.view(np.int64))], names=["doc_id", "fingerprint"])
+            yield pa.record_batch([*batch.columns[:-1], pa.array(values.view(np.int64))], names=names)
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    return rows.mapInArrow(run, "doc_id long, fingerprint long")
+    rows = docs.select(F.col("doc_id").cast("long"), *others, F.col("text").cast("binary").alias("text"))
+    return rows.mapInArrow(run, ", ".join(f"{name} long" for name in names))
 
 
 def spanning(n: int, i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -210,9 +212,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
 
 
 def keep_first(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """Drop all but the smallest doc_id of each near-duplicate group; columns are unchanged.
+    """Keep one row of each near-duplicate group, that of the smallest doc_id; columns are unchanged.
 
-    Rows without doc_id can't be named in a group and stay.
+    Of rows that repeat this doc_id one is kept, and a row without doc_id only if its whole
+    group has none. Rows are told apart by a stored number, so different texts under one
+    doc_id are judged each by its own group.
     """
-    extra = near_duplicates(docs, shingle_words, max_bits).where("doc_id > component_id").select("doc_id").distinct()
-    return docs.join(extra, docs["doc_id"] == extra["doc_id"], "left_anti")
+    numbered = stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+    marks = stored(fingerprints(numbered, shingle_words, ROW), "simhash")
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    distinct = stored(marks.groupBy("fingerprint").agg(F.min(ROW).alias("node"), F.min(rank).alias("first")), "distinct-simhash")
+    merged = components(near_links(distinct, max_bits), "a", "b")
+    groups = distinct.join(merged, "node", "left").groupBy(F.coalesce("component", "node")).agg(F.min("first").alias("first"))
+    extra = marks.select(ROW).join(groups.select(f"first.{ROW}"), ROW, "left_anti")
+    return numbered.join(stored(extra, "extra-rows"), ROW, "left_anti").drop(ROW)

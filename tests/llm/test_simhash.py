@@ -72,10 +72,17 @@ def test_documents_with_odd_rows(spark):
     assert got == [(-1, mark, 3), (3, mark, 3), (3, mark, 3), (5, mark, 3), (7, other, 7), (8, "0" * 16, 8), (9, "0" * 16, 8)]
     kept = simhash.keep_first(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id or -1 for r in kept.collect()) == [-1, 3, 3, 7, 8]
+    assert sorted(r.doc_id or -1 for r in kept.collect()) == [3, 7, 8]
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_is_kept(spark):
+    first, second, third = ("the quick brown fox jumps over the lazy dog", "some other words that stand here alone", "rows that nobody gave any id at all")
+    rows = [(1, first, "x"), (2, first, "x"), (2, second, "x"), (4, second, "x"), (4, second, "x"), (None, third, "x"), (None, third, "x")]
+    kept = simhash.keep_first(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted((r.doc_id or -1, r.text) for r in kept) == [(-1, third), (1, first), (2, second)]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(50, 51), (51, 51), (51, 50)], "x long, y long")
     got = {r.node: r.component for r in components.components(links, "x", "y").collect()}
