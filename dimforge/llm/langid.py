@@ -12,6 +12,7 @@ keeps those that make up at least MIN_SHARE of their language's text, so it has
 
 from __future__ import annotations
 
+import sys
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -31,16 +32,16 @@ SCORED = "doc_id long, learned boolean, lang string, lang_pred string, score dou
 
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
-    return np.array([chr(i).isalpha() for i in range(1 << 16)])
+    return np.array([chr(i).isalpha() for i in range(sys.maxunicode + 1)])
 
 
 def codes(text: str | None) -> np.ndarray:
     """Codes of all n-grams of a text: lower-case letters, every run of others as one blank.
 
-    Empty if the text has no letter. Characters beyond 16 bits are folded into them.
+    Empty if the text has no letter. Letters beyond 16 bits are folded into them.
     """
     chars = np.frombuffer((text or "").lower().encode("utf-32-le", "surrogatepass"), "<u4")
-    letter = _letters()[chars & 0xFFFF] | (chars >> 16 > 0)
+    letter = _letters()[chars]
     if not letter.any():
         return np.empty(0, np.uint64)
     chars = np.where(letter, chars & 0xFFFF, 0)

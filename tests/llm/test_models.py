@@ -34,6 +34,12 @@ def test_languages_of_odd_rows(spark):
     assert langid.identify_languages(docs.limit(0), "true").count() == 0
 
 
+def test_emoji_are_no_letters():
+    model = langid.Identifier({"en": np.unique(langid.codes("the cat and the dog"), return_counts=True)})
+    assert model.identify("😀🎉 🚀")[0] == "und"
+    assert model.identify("😀 the dog")[0] == model.identify("𝒳𐐷")[0] == "en"
+
+
 def test_kneser_ney_probabilities_sum_to_one():
     grams, counts = np.unique(langid.codes("the cat sat on the mat and that was that"), return_counts=True)
     model = langid.LanguageModel(grams, counts)
