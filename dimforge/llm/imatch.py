@@ -28,6 +28,10 @@ def terms(text: Column) -> Column:
     return F.array_distinct(F.filter(F.split(F.lower(text), r"\s+"), lambda w: w != ""))
 
 
+def code(term: Column) -> Column:
+    return F.xxhash64(F.lit(3), term)
+
+
 def lexicon(docs: DataFrame, low: float = 0.005, high: float = 0.05) -> DataFrame:
     """(term, code) of the terms found in between low and high of all documents.
 
@@ -37,18 +41,24 @@ def lexicon(docs: DataFrame, low: float = 0.005, high: float = 0.05) -> DataFram
     found = docs.select(F.explode(terms(F.col("text"))).alias("term")).groupBy("term").count()
     n = docs.count()
     return found.where(F.col("count").between(math.ceil(low * n), math.floor(high * n))).select(
-        "term", F.xxhash64(F.lit(3), "term").alias("code")
+        "term", code(F.col("term")).alias("code")
     )
 
 
-def _hashes(codes: Column, otherwise: Column) -> Column:
-    """Hashes of a document's sorted lexicon terms, one for each subset."""
+def _hashes(codes: Column) -> Column:
+    """Hashes of a document's sorted terms, one for each subset; a text without terms has only the first."""
     subsets = F.array(*(F.struct(F.lit(m).alias("one_in"), F.lit(i).alias("i")) for m, count in SUBSETS for i in range(count)))
     digits = lambda h: F.lower(F.substring(F.lpad(F.hex(h), 16, "0"), 1, DIGITS))
     parts = F.transform(subsets, lambda s: F.filter(codes, lambda c: F.pmod(F.shiftright(c, 7), s["one_in"]) == s["i"]))
-    hashed = F.transform(parts, lambda part: F.when(F.size(part) > 0, digits(F.xxhash64(part))).otherwise(EMPTY))
-    rest = F.array_repeat(F.lit(EMPTY), sum(count for _, count in SUBSETS) - 1)
-    return F.when(F.size(codes) > 0, hashed).otherwise(F.concat(F.array(digits(otherwise)), rest))
+    return F.transform(parts, lambda part, i: F.when((F.size(part) > 0) | (i == 0), digits(F.xxhash64(part))).otherwise(EMPTY))
+
+
+def _on_one_basis(a: Column, b: Column) -> Column:
+    """The hashes of two texts, both over all terms if only one of the texts has lexicon terms."""
+    full = lambda x: F.when(x["known"], _hashes(x["all"])).otherwise(x["print"])
+    return F.when(a["known"] == b["known"], F.struct(a["print"].alias("a"), b["print"].alias("b"))).otherwise(
+        F.struct(full(a).alias("a"), full(b).alias("b"))
+    )
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -122,7 +132,8 @@ def compare_edited(docs: DataFrame, low: float = 0.005, high: float = 0.05) -> D
 
     Null texts count as empty. Rows without doc_id come first, equal ids are ordered by
     text; both are kept. A text without any term of the lexicon is hashed by all of its
-    terms. Equal texts have equal fingerprints. Other columns of docs are ignored.
+    terms, through the same subsets; if only one of two texts has lexicon terms, all terms
+    of both are compared. Equal texts have equal fingerprints. Other columns of docs are ignored.
     """
     known = stored(lexicon(docs, low, high), "lexicon")
     text = F.col("text")
@@ -133,33 +144,42 @@ def compare_edited(docs: DataFrame, low: float = 0.005, high: float = 0.05) -> D
         "range", "closing", "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
         terms(text).alias("own"), terms(F.col("edited")).alias("other"),
     )
-    all_terms = lambda c: F.xxhash64(F.sort_array(c))
-    tagged = lambda c, side: F.transform(c, lambda w: F.struct(w.alias("term"), F.lit(side).alias("side")))
-    no_term = F.array(F.struct(F.lit(None).cast("string").alias("term"), F.lit(0).alias("side")))  # keeps every row
+    word = lambda term, side, own, other: F.struct(term.alias("term"), F.lit(side).alias("side"), own.alias("own"), other.alias("other"))
+    none = F.lit(None).cast("array<long>")
+    tagged = lambda c, side: F.transform(c, lambda w: word(w, side, none, none))
+    all_codes = lambda c: F.sort_array(F.transform(c, code))
+    # Keeps every row, and brings the codes of all its terms.
+    no_term = F.array(word(F.lit(None).cast("string"), 0, all_codes(F.col("own")), all_codes(F.col("other"))))
     rows = rows.select(
         "range", "closing", "doc_id", "n_chars", "edited_sha256", F.monotonically_increasing_id().alias("row"),
-        all_terms("own").alias("own_all"), all_terms("other").alias("other_all"),
         F.concat(
             no_term, tagged(F.array_intersect("own", "other"), 3), tagged(F.array_except("own", "other"), 1), tagged(F.array_except("other", "own"), 2)
         ).alias("words"),
     )
     words = rows.withColumn("word", F.explode("words")).drop("words")
-    keys = ["range", "row", "closing", "doc_id", "n_chars", "edited_sha256", "own_all", "other_all"]
+    keys = ["range", "row", "closing", "doc_id", "n_chars", "edited_sha256"]
     codes = lambda side: F.sort_array(F.collect_list(F.when(F.col("word.side").bitwiseAND(side) != 0, F.col("code"))))
+    whole = lambda side: F.first(f"word.{side}", ignorenulls=True)
+    marked = lambda side: F.struct(
+        (F.size(side) > 0).alias("known"), F.col(f"{side}_all").alias("all"),
+        _hashes(F.when(F.size(side) > 0, F.col(side)).otherwise(F.col(f"{side}_all"))).alias("print"),
+    ).alias(side)
     prints = (
         words.join(F.broadcast(known), F.col("word.term") == F.col("term"), "left")
         .where("code is not null or word.side = 0")
         .groupBy(*keys)
-        .agg(codes(1).alias("own"), codes(2).alias("other"))
-        .select(*keys, _hashes(F.col("own"), F.col("own_all")).alias("own"), _hashes(F.col("other"), F.col("other_all")).alias("other"))
+        .agg(codes(1).alias("own"), codes(2).alias("other"), whole("own").alias("own_all"), whole("other").alias("other_all"))
+        .select(*keys, marked("own"), marked("other"))
     )
     order = Window.partitionBy("range").orderBy("closing", "doc_id", "row")
+    own, other, following = F.col("own"), F.col("other"), F.col("following")
     return (
         prints.withColumn("following", F.lead("own").over(order))
         .where(~F.col("closing"))
+        .select("*", _on_one_basis(own, other).alias("edit"), _on_one_basis(own, following).alias("next"))
         .select(
             "doc_id", "n_chars", "edited_sha256",
-            F.concat_ws("", "own").alias("fingerprint"), F.concat_ws("", "other").alias("edited_fingerprint"),
-            likeness(F.col("own"), F.col("other")).alias("near_edited"), likeness(F.col("own"), F.col("following")).alias("near_next"),
+            F.concat_ws("", "own.print").alias("fingerprint"), F.concat_ws("", "other.print").alias("edited_fingerprint"),
+            likeness(F.col("edit.a"), F.col("edit.b")).alias("near_edited"), likeness(F.col("next.a"), F.col("next.b")).alias("near_next"),
         )
     )

@@ -104,6 +104,15 @@ def test_fingerprints_of_odd_rows(spark):
     assert imatch.compare_edited(docs.limit(0)).count() == 0
 
 
+def test_edited_texts_of_a_large_copy_group(spark):
+    rng = random.Random(5)
+    copied = " ".join(f"copied{i}" for i in range(200))
+    docs = [(i, copied if i % 3 == 0 else " ".join(f"w{rng.randrange(3000)}" for _ in range(200))) for i in range(300)]
+    got = imatch.compare_edited(spark.createDataFrame(docs, "doc_id long, text string")).where("doc_id % 3 = 0").collect()
+    assert len({r.fingerprint for r in got}) == 1
+    assert min(r.near_edited for r in got) > 0.2 and max(r.near_next for r in got) < 0.1
+
+
 def words(rng: random.Random, n: int) -> list[str]:
     return ["".join(rng.choices("abcdefgh", k=rng.randint(2, 4))) for _ in range(n)]
 
