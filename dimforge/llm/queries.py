@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.llm import decontaminate, imatch, langid, mixing, quality, sharding, simhash, tokencount, tokenfiles, warc
+from dimforge.llm import bpe, decontaminate, imatch, langid, mixing, quality, sharding, simhash, tokencount, tokenfiles, warc
 from dimforge.llm.tables import read_table
 
 SHARDS = 16
@@ -70,3 +70,8 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Places in documents that hold a benchmark item, with up to a fifth of its words edited."""
     return decontaminate.find_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def encoded_and_decoded(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents encoded with a lexicon of their frequent words, and decoded again."""
+    return bpe.round_trip_digests(read_table(spark, folder, "documents"), tokenizer("word_bpe_49k.json"))

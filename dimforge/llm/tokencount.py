@@ -23,7 +23,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 2048) -> Dat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = worker_tool(Counter, definition.value)
         for batch in batches:
-            counts = pa.array([counter.count(t.as_py()) for t in batch.column(2)], pa.int64())
+            counts = pa.array(counter.count_all(batch.column(2)))
             yield pa.record_batch([batch.column(0), batch.column(1), counts], names=["doc_id", "n_bytes", "n_tokens"])
 
     text = F.coalesce("text", F.lit(""))

@@ -42,7 +42,7 @@ def _sample(docs: DataFrame, definition, count: int, most_ids: int) -> list[byte
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_tool(Encoder, definition.value)
         for batch in batches:
-            yield pa.record_batch([pa.array([encoder.encode(t.as_py())[: 4 * most_ids] for t in batch.column(0)], pa.binary())], names=["ids"])
+            yield pa.record_batch([pa.array([ids[:most_ids].tobytes() for ids in encoder.encode_all(batch.column(0))], pa.binary())], names=["ids"])
 
     rows = docs.where(F.col("doc_id").isin(wanted)).select("text").limit(2 * count)
     return [bytes(r[0]) for r in rows.mapInArrow(run, "ids binary").collect()]
@@ -75,14 +75,14 @@ def write_tokens(
             return
         number = TaskContext.get().partitionId()
         uri, end, parts, tokens = f"{folder}/tokens-{number:06d}.bin", 0, [], 0
-        last = np.array([end_id], "<u4").tobytes()
+        last = np.array([end_id], f"<u{width}")
         with new_file(uri) as out:
             batch = first
             while batch is not None:
                 index = np.zeros(batch.num_rows, INDEX)
-                for i, (doc, body) in enumerate(zip(*batch.columns, strict=True)):
-                    ids = np.frombuffer(encoder.encode(body.as_py()) + last, "<u4")
-                    end += out.write(pack.compress(ids.astype(f"<u{width}").tobytes()))
+                for i, (doc, body) in enumerate(zip(batch.column(0), encoder.encode_all(batch.column(1)), strict=True)):
+                    ids = np.append(body.astype(last.dtype), last)
+                    end += out.write(pack.compress(ids.tobytes()))
                     tokens += len(ids)
                     index[i] = (doc.as_py() or 0, not doc.is_valid, end, len(ids))
                 parts.append(index)

@@ -1,8 +1,9 @@
-"""Tokenizers inside tasks: a text is cut at white space and each piece tokenized once.
+"""Tokenizers inside tasks: texts are cut into pieces and each distinct piece is tokenized once.
 
 The tokenizers used here never merge across a gap between words, so a text's tokens are
-those of its pieces. Words repeat far more often than they are new: a worker remembers
-the pieces it has seen and asks the tokenizers library only for the others.
+those of its pieces. Words repeat far more often than they are new. A batch of texts is
+cut, and its distinct pieces are found, with Arrow. Those of Latin letters go through the merges in
+one call; the tokenizers library takes the others.
 """
 
 from __future__ import annotations
@@ -11,16 +12,28 @@ import hashlib
 import json
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 
-#: Pieces a worker remembers at most, and the longest worth remembering.
-REMEMBERED, LONGEST = 1 << 19, 64
+#: Pieces whose ids are put together at once.
+AT_ONCE = 1 << 20
 #: A space belongs to the word after it; other white space stands alone.
 PIECES = re.compile(r" ?\S+|\s+(?!\S)|\s+")
 #: White space to Python, but not to the tokenizers' patterns.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
+#: White space beyond ASCII, where cutting by bytes could split a run of white space.
+WIDE_SPACES = "\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: Kinds of bytes: letter or digit, mark, space, other white space; 0 for all others.
+WORD, MARK, SPACE, GAP = 1, 2, 3, 4
+KINDS = np.array(
+    [SPACE if b == 0x20 else GAP if 9 <= b <= 13 else 0 if b < 33 or b > 126 else WORD if chr(b).isalnum() else MARK for b in range(256)], np.uint8
+)
 
 
 def _byte_letters() -> dict[int, int]:
@@ -30,19 +43,14 @@ def _byte_letters() -> dict[int, int]:
 
 
 BYTE_LETTERS = _byte_letters()
-BLANK = chr(BYTE_LETTERS[0x20])
 #: Marks that tokenizers cut from the word before them, as one run.
 MARKS = ".,;:!?%$#&*"
 
 
-def plain(word: str) -> bool:
-    """Whether a word is of Latin letters only, so that no tokenizer pattern cuts it."""
-    return word.isalpha() and (word.isascii() or (max(word) < "\u0250" and "\u0130" not in word))
-
-
-def spelled(word: str) -> str:
-    """A word as the vocabulary of a byte-level model spells it."""
-    return word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
+#: Letters that no tokenizer pattern cuts and that change only their case when normalized.
+LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f"
+#: What stands for the end of a word while it is merged; no word of letters holds it.
+END = "\x01"
 
 
 def load(definition: str):
@@ -61,59 +69,159 @@ def read_definition(path: str) -> str:
         return f.read()
 
 
+def cut(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """Cut texts where every tokenizer used here starts a new token.
+
+    That is before white space, after a single line end, and between an ASCII letter or
+    digit and the mark after it. Returns the number of each piece's string, the distinct strings, and
+    how many pieces there are up to each text's end.
+    """
+    texts = texts.fill_null("").cast(pa.string())
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1] if offsets else np.zeros(1, np.int32)
+    data = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]] if data else np.zeros(0, np.uint8)
+    offsets = offsets - offsets[0]
+    kind = KINDS[data]
+    white = kind >= SPACE
+    starts = np.zeros(len(data) + 1, bool)
+    starts[1:-1] = (white[1:] & ~white[:-1]) | ((kind[:-1] == WORD) & (kind[1:] == MARK))
+    single = (kind[:-1] == GAP) & ~white[1:]
+    single[1:] &= ~white[:-2]
+    starts[1:-1] |= single
+    starts[offsets] = True
+    starts = np.flatnonzero(starts[:-1]).astype(np.int32)
+    bounds = pa.py_buffer(np.append(starts, np.int32(len(data))))
+    pieces = pa.Array.from_buffers(pa.binary(), len(starts), [None, bounds, pa.py_buffer(data)]).dictionary_encode()
+    return pieces.indices.to_numpy(), pieces.dictionary.cast(pa.string()), np.searchsorted(starts, offsets[1:])
+
+
+class Merges:
+    """Byte-pair merges of many words in one call, for words of Latin letters and marks after them."""
+
+    def __init__(self, definition: str):
+        model = json.loads(definition)
+        vocab, suffix = model["model"]["vocab"], model["model"].get("end_of_word_suffix") or ""
+        special = {t["content"] for t in model.get("added_tokens", [])}
+        merged = ["".join(m.split(" ") if isinstance(m, str) else m) for m in model["model"]["merges"]]
+        if any(vocab[a] >= vocab[b] for a, b in zip(merged, merged[1:], strict=False)):
+            raise ValueError("merging in one call needs a vocabulary in the order of its merges")
+        byte = {chr(letter): b for b, letter in BYTE_LETTERS.items()}
+        ranks = {}
+        for word, i in vocab.items():
+            if word not in special:
+                end = END.encode() if suffix and word.endswith(suffix) else b""
+                ranks[bytes(byte.get(c, ord(c) & 255) for c in (word.removesuffix(suffix) if end else word)) + end] = i
+        self.ends_words, self.line_end = bool(suffix), ranks[b"\n"]
+        pattern = f"[^{END}\n]+{END}|\n" if suffix else rf" ?[^\s{re.escape(MARKS)}]+|[{re.escape(MARKS)}]+|\n"
+        encoding = tiktoken.Encoding("merges", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        self.encode = encoding.encode_to_numpy
+
+    def __call__(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in a row, and how many each word has."""
+        if not len(words):
+            return np.zeros(0, "<u4"), np.zeros(0, np.int64)
+        if self.ends_words:
+            words = pc.replace_substring_regex(words, f"([^{re.escape(MARKS)}]+|[{re.escape(MARKS)}]+)", rf"\1{END}")
+        lines = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), "\n")[0].as_py()
+        ids = self.encode(lines, disallowed_special=()).astype("<u4")
+        line_ends = np.flatnonzero(ids == self.line_end)
+        return ids[ids != self.line_end], np.diff(line_ends, prepend=-1, append=len(ids)) - 1
+
+
+class Ids(NamedTuple):
+    """Ids of many pieces: all in a row, the place of each piece's first one, and how many it has."""
+
+    flat: np.ndarray
+    first: np.ndarray
+    length: np.ndarray
+
+    @classmethod
+    def put_together(cls, count: int, parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Ids:
+        """From (places of the pieces, their ids in a row, how many each has)."""
+        first, length, held = np.zeros(count, np.int64), np.zeros(count, np.int64), 0
+        for places, ids, sizes in parts:
+            length[places] = sizes
+            first[places] = held + np.cumsum(sizes) - sizes
+            held += len(ids)
+        return cls(np.concatenate([ids for _, ids, _ in parts]), first, length)
+
+
 class Encoder:
-    """Ids of whole texts, as little-endian unsigned 32-bit integers."""
+    """Ids of whole texts, as the tokenizers library gives them without added special tokens."""
 
     def __init__(self, definition: str):
-        self.tokenizer = load(definition)
+        self.tokenizer, self.merges = load(definition), Merges(definition)
         self.special = [t["content"] for t in json.loads(definition).get("added_tokens", [])]
-        self.known: dict[str, bytes] = {}
-        line_end, word = (self.tokenizer.encode(x, add_special_tokens=False).ids for x in ("\n", " a"))
-        if len(line_end) != 1 or self.tokenizer.encode("a\n a", add_special_tokens=False).ids[-len(word) - 1 :] != line_end + word:
-            raise ValueError("encoding by words needs a tokenizer that keeps white space and has a token for a line end")
-        self.line_end = line_end[0]
-
-    def _bytes(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _learn(self, pieces: list[str]) -> dict[str, bytes]:
-        """Ids of distinct pieces: words of letters straight from the merges, all others in one text, on a line each."""
-        merge, found, mixed = self.tokenizer.model.tokenize, {}, []
-        for piece in pieces:
-            space = piece[0] == " "
-            word = piece[space:].rstrip(MARKS)
-            if plain(word):
-                ids = [t.id for t in merge(BLANK + spelled(word) if space else spelled(word))]
-                ids += [t.id for t in merge(marks)] if (marks := piece[space + len(word) :]) else []
-                found[piece] = np.array(ids, "<u4").tobytes()
-            elif piece.isspace():
-                found[piece] = self._bytes(piece)
-            else:
-                mixed.append(piece)
-        if mixed:
-            ids = np.frombuffer(self._bytes("\n".join(mixed)), "<u4")
-            line_ends, start = np.append(np.flatnonzero(ids == self.line_end), len(ids)), 0
-            for piece, end in zip(mixed, line_ends.tolist(), strict=True):
-                found[piece] = ids[start:end].tobytes()
-                start = end + 1
-        return found
-
-    def encode(self, text: str) -> bytes:
-        if any(s in text for s in self.special) or any(c in text for c in SEPARATORS):
-            return self._bytes(text)
-        known, pieces = self.known.get, PIECES.findall(text)
-        ids = [known(p) for p in pieces]
-        new = [i for i, x in enumerate(ids) if x is None]
-        if new:
-            found = self._learn(list({pieces[i] for i in new}))
-            for i in new:
-                ids[i] = found[pieces[i]]
-            if len(self.known) < REMEMBERED:
-                self.known.update((p, x) for p, x in found.items() if len(p) <= LONGEST)
-        return b"".join(ids)
-
-
-class Counter:
+        # A tokenizer that marks the ends of words drops white space; for others a space belongs to its word.
+        self.keeps_white = not self.merges.ends_words
+        a, b, both = (self._library(x) for x in ("a", "\n" * self.keeps_white + " b", "a" + "\n" * self.keeps_white + " b"))
+        if a + b != both:
+            raise ValueError("encoding by words needs a tokenizer that never merges across a gap")
+        self.plain = f"^{' ?' * self.keeps_white}[{LETTERS}]+[{re.escape(MARKS)}]*$|^[{re.escape(MARKS)}]+$"
+
+    def _library(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _others(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [self._library(p) for p in pieces]
+        return np.array([i for x in ids for i in x], "<u4"), np.array([len(x) for x in ids], np.int64)
+
+    def plain_words(self, pieces: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """Places of the pieces that are plain words, and the words as they enter the merges."""
+        words = pieces if self.keeps_white else pc.utf8_trim(pieces, " \t\n\r\x0b\x0c")
+        plain = pc.match_substring_regex(words, self.plain)
+        words = words.filter(plain)
+        return np.flatnonzero(plain.to_numpy(zero_copy_only=False)), words if self.keeps_white else pc.utf8_lower(words)
+
+    def word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of plain words in a row, and how many each has."""
+        return self.merges(words)
+
+    def piece_ids(self, pieces: pa.Array) -> Ids:
+        """Ids of distinct pieces."""
+        places, words = self.plain_words(pieces)
+        others = np.setdiff1d(np.arange(len(pieces)), places)
+        return Ids.put_together(
+            len(pieces), [(places, *self.word_ids(words)), (others, *self._others(pieces.take(pa.array(others)).to_pylist()))]
+        )
+
+    def _odd(self, texts: pa.Array) -> dict[int, np.ndarray]:
+        """Ids of texts with special strings, or with white space that cutting by bytes doesn't know."""
+        pattern = "|".join([*map(re.escape, self.special), f"[{SEPARATORS}{WIDE_SPACES if self.keeps_white else ''}]"])
+        odd = np.flatnonzero(pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)).tolist()
+        return {i: self._by_characters(texts[i].as_py()) for i in odd}
+
+    def _by_characters(self, text: str) -> np.ndarray:
+        if not self.keeps_white or any(s in text for s in (*self.special, *SEPARATORS)):
+            return np.array(self._library(text), "<u4")
+        pieces = pa.array(PIECES.findall(text)).dictionary_encode()
+        return next(gathered(pieces.indices.to_numpy(), np.array([len(pieces)]), self.piece_ids(pieces.dictionary)))
+
+    def encode_all(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Ids of each text, in order; a null text has none."""
+        texts = texts.fill_null("")
+        codes, distinct, ends = cut(texts)
+        odd = self._odd(texts)
+        for i, ids in enumerate(gathered(codes, ends, self.piece_ids(distinct))):
+            yield odd.get(i, ids)
+
+
+def gathered(codes: np.ndarray, ends: np.ndarray, ids: Ids) -> Iterator[np.ndarray]:
+    """The ids of each text, from those of its pieces."""
+    row, begin = 0, 0
+    while row < len(ends):
+        upto = max(row + 1, int(np.searchsorted(ends, begin + AT_ONCE, "right")))
+        part = codes[begin : ends[upto - 1]]
+        size = ids.length[part]
+        total = np.cumsum(size)
+        found = ids.flat[np.repeat(ids.first[part] - total + size, size) + np.arange(total[-1] if len(part) else 0)]
+        bounds = np.append(0, total)[ends[row:upto] - begin]
+        for a, b in zip(np.append(0, bounds[:-1]).tolist(), bounds.tolist(), strict=True):
+            yield found[a:b]
+        row, begin = upto, int(ends[upto - 1])
+
+
+class Counter(Encoder):
     """Numbers of tokens, with a shortcut for words that are a single token.
 
     When it starts, it proves for each vocabulary string that ends a word whether the
@@ -122,34 +230,30 @@ class Counter:
     """
 
     def __init__(self, definition: str):
-        self.tokenizer = load(definition)
-        model = json.loads(definition)
-        self.special = [t["content"] for t in model.get("added_tokens", [])]
-        end = model["model"].get("end_of_word_suffix") or ""
-        merge = self.tokenizer.model.tokenize
-        words = (w[: len(w) - len(end)] for w in model["model"]["vocab"] if w.endswith(end) and w not in self.special)
-        self.whole = {w for w in words if w and len(merge(w)) == 1}
-        self.split = self.tokenizer.pre_tokenizer.pre_tokenize_str
-        self.normalize = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
-        if [w for w, _ in self.split("a b")] != [w for x in "ab" for w, _ in self.split(x)]:
+        super().__init__(definition)
+        if self.keeps_white:
             raise ValueError("counting by words needs a tokenizer that drops white space")
-        self.known: dict[str, int] = {}
-
-    def _piece(self, piece: str) -> int:
-        words = [spelled(piece.lower())] if plain(piece) else [w for w, _ in self.split(self.normalize(piece))]
-        return sum(1 if w in self.whole else len(self.tokenizer.model.tokenize(w)) for w in words)
-
-    def count(self, text: str) -> int:
-        if any(s in text for s in self.special) or any(c in text for c in SEPARATORS):
-            return len(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        known, pieces = self.known, text.split()
-        counts = [known.get(p) for p in pieces]
-        for i, n in enumerate(counts):
-            if n is None:
-                counts[i] = n = self._piece(pieces[i])
-                if len(known) < REMEMBERED and len(pieces[i]) <= LONGEST:
-                    known[pieces[i]] = n
-        return sum(counts)
+        suffix = json.loads(definition)["model"]["end_of_word_suffix"]
+        words = pa.array([w.removesuffix(suffix) for w in json.loads(definition)["model"]["vocab"] if w.endswith(suffix) and w.isascii()])
+        words = words.filter(pc.match_substring_regex(words, self.plain))
+        self.whole = words.filter(pa.array(self.merges(words)[1] == 1))
+
+    def _sizes(self, pieces: pa.Array) -> np.ndarray:
+        places, words = self.plain_words(pieces)
+        sizes = np.zeros(len(pieces), np.int64)
+        sizes[places] = pc.is_in(words, self.whole).to_numpy(zero_copy_only=False)
+        rest = np.flatnonzero(sizes == 0)
+        sizes[rest] = self.piece_ids(pieces.take(pa.array(rest))).length
+        return sizes
+
+    def count_all(self, texts: pa.Array) -> np.ndarray:
+        """The number of tokens of each text."""
+        texts = texts.fill_null("")
+        codes, distinct, ends = cut(texts)
+        counts = np.diff(np.append(0, np.cumsum(self._sizes(distinct)[codes]))[np.append(0, ends)])
+        for i, ids in self._odd(texts).items():
+            counts[i] = len(ids)
+        return counts
 
 
 @lru_cache(maxsize=2)

@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -22,7 +23,7 @@ def path(name: str) -> str:
 def texts() -> list[str]:
     rng = random.Random(3)
     parts = [*" \n\t\r \x1c'sa,é。1ªİ", "'s", " 're", "Word", "word,", " \n", SPECIAL, "é"]
-    every = [f"a{chr(i)}b {chr(i)} c{chr(i)}" for i in range(0x2100)]
+    every = [f"a{chr(i)}b {chr(i)} c{chr(i)}  {chr(i)}\n{chr(i)}, \n\n{chr(i)}\n" for i in range(0x3100)]
     return ["", " ", "x" * 20_000, "word " * 5000, *every, *("".join(rng.choices(parts, k=10)) for _ in range(3000))]
 
 
@@ -30,12 +31,13 @@ def texts() -> list[str]:
 def test_same_tokens_as_the_library(file):
     library = Tokenizer.from_file(path(file))
     tool = (tokens.Encoder if file.startswith("byte") else tokens.Counter)(tokens.read_definition(path(file)))
-    for text in texts():
-        ids = library.encode(text, add_special_tokens=False).ids
-        if isinstance(tool, tokens.Encoder):
-            assert tool.encode(text) == np.array(ids, "<u4").tobytes(), ascii(text)
-        else:
-            assert tool.count(text) == len(ids), ascii(text)
+    many = texts()
+    want = [library.encode(text, add_special_tokens=False).ids for text in many]
+    for start in range(0, len(many), 997):
+        part, ids = pa.array(many[start : start + 997]), want[start : start + 997]
+        assert [(ascii(t), w) for t, f, w in zip(many[start:], tool.encode_all(part), ids, strict=False) if f.tolist() != w] == []
+        if isinstance(tool, tokens.Counter):
+            assert tool.count_all(part).tolist() == [len(x) for x in ids]
 
 
 ROWS = [(7, "Some text, here.", 1), (None, "no id", 2), (2, None, 3), (2, "", 4), (9, "word " * 3000, 5), (4, "Some text, here.", 6), (4, "Some text, here.", 6)]
