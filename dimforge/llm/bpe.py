@@ -19,6 +19,8 @@ from dimforge.sources.workspace import work_dir
 
 #: Words of the lexicon, which bounds its file; all others are merged.
 WORDS = 1 << 16
+#: Ids that a worker hands on or decodes at once, unless a single text has more.
+AT_ONCE = 1 << 18
 
 
 def frequent_words(docs: DataFrame, definition: Broadcast[str], words: int = WORDS) -> list[str]:
@@ -86,10 +88,15 @@ def encode(docs: DataFrame, tokenizer_path: str, words: int = WORDS) -> DataFram
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition.value, name)
         for batch in batches:
-            ids = list(encoder.encode_all(batch.column(1)))
-            ends = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
-            flat = pa.array(np.concatenate([*ids, np.zeros(0, np.uint32)]).astype(np.int32))
-            yield pa.record_batch([batch.column(0), pa.ListArray.from_arrays(ends, flat)], names=["doc_id", "ids"])
+            row, ids, held = 0, [], 0
+            for upto, found in enumerate(encoder.encode_all(batch.column(1)), 1):
+                ids.append(found)
+                held += len(found)
+                if held > AT_ONCE or upto == batch.num_rows:
+                    ends = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
+                    lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids).astype(np.int32)))
+                    yield pa.record_batch([batch.column(0).slice(row, len(ids)), lists], names=["doc_id", "ids"])
+                    row, ids, held = upto, [], 0
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, ids array<int>")
 
@@ -101,8 +108,14 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load(definition.value)
         for batch in batches:
-            texts = tokenizer.decode_batch(batch.column(1).to_pylist(), skip_special_tokens=False)
-            yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
+            ends = batch.column(1).offsets.to_numpy()
+            row = 0
+            while row < batch.num_rows:
+                upto = max(row + 1, int(np.searchsorted(ends, ends[row] + AT_ONCE, "right")) - 1)
+                part = batch.slice(row, upto - row)
+                texts = tokenizer.decode_batch(part.column(1).to_pylist(), skip_special_tokens=False)
+                yield pa.record_batch([*part.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
+                row = upto
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
 

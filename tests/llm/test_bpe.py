@@ -38,7 +38,8 @@ def test_words_share_states():
 
 
 @pytest.mark.parametrize("words", [0, 3, 1 << 16])
-def test_round_trip_equals_the_library(spark, words):
+def test_round_trip_equals_the_library(spark, monkeypatch, words):
+    monkeypatch.setattr(bpe, "AT_ONCE", words + 2)
     path = os.path.join(os.environ["TOKENIZER_DIR"], PATH)
     library = Tokenizer.from_file(path)
     texts = ["The cat's  hat, THE CAT", None, "", " \n", "x" * 3000, "été Été été été", "a <|endoftext|> b", "1984 été, 日本 the the", "the " * 4000]
