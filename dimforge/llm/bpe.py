@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dimforge.llm.files import new_file
 from dimforge.llm.lexicon import Lexicon, compiled
+from dimforge.llm.tables import stored
 from dimforge.llm.tokens import Encoder, Ids, cut, gathered, load, read_definition, worker_tool
 from dimforge.sources.workspace import work_dir
 
@@ -24,7 +25,7 @@ AT_ONCE = 1 << 18
 
 
 def frequent_words(docs: DataFrame, definition: Broadcast[str], words: int = WORDS) -> list[str]:
-    """The most frequent plain words of all texts, as they enter the merges.
+    """The most frequent plain words of all texts, up to a number, as they enter the merges.
 
     A word is counted where it occurs more than once in a batch of texts. This decides
     only which words the lexicon saves from merging, never the ids of a text.
@@ -39,7 +40,15 @@ def frequent_words(docs: DataFrame, definition: Broadcast[str], words: int = WOR
             yield pa.record_batch([found.filter(pa.array(counts > 1)), pa.array(counts[counts > 1])], names=["word", "n"])
 
     counts = docs.select("text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r[0] for r in counts.orderBy(F.desc("n"), "word").select("word").limit(words).collect()]
+    # A histogram tells from which count on there are few enough words to fetch.
+    counts = stored(counts.withColumn("level", F.floor(F.log2("n") * 16)), "word-counts")
+    least, held = None, 0
+    for level, n in counts.groupBy("level").count().orderBy(F.desc("level")).collect():
+        held += n
+        if held > words:
+            break
+        least = level
+    return [r[0] for r in counts.where(F.col("level") >= F.lit(least)).select("word").collect()]
 
 
 def ship_lexicon(docs: DataFrame, definition: Broadcast[str], words: int = WORDS) -> str:
