@@ -16,12 +16,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from dimforge.operators.merge import SnapshotTable, batch_numbers
-from dimforge.plans import analytics, audits, history, incremental, planning, quality, quarantine, refresh
+from dimforge.plans import activity, analytics, audits, history, incremental, planning, quality, quarantine, refresh
 from dimforge.plans import warehouse as build
 from dimforge.plans.graph import LAYER_OF, LAYERS, Warehouse
+from dimforge.sources import events
 from dimforge.sources.layers import LayerStore
 from dimforge.sources.raw import read_raw_tables
 from dimforge.sources.workspace import work_dir
+from dimforge.streaming import events as event_stream
 from dimforge.streaming import sales as sales_stream
 
 
@@ -388,3 +390,31 @@ def sales_stream_quarterly_totals(
             raise
         # No micro-batch ran (no sales files yet): the totals are empty.
         return spark.createDataFrame([], sales_stream.TOTALS_SCHEMA)
+
+
+# ----------------------------------------------------------------- events
+
+
+def user_sessions(spark: SparkSession, source_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Sessions of each user, split where half an hour passes without an event, from the event stream."""
+    return event_stream.run_sessions(events.event_stream(spark, source_dir), run_dir or work_dir(spark, "user_sessions"))
+
+
+def purchase_view_credit(spark: SparkSession, source_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The value of each purchase, shared among its user's views of the seven days before."""
+    return event_stream.run_purchase_credits(events.event_stream(spark, source_dir), run_dir or work_dir(spark, "purchase_credits"))
+
+
+def purchase_funnel_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Viewers of each day, and those who went on to click and to purchase within three days."""
+    return activity.purchase_funnel(events.read_events(spark, source_dir))
+
+
+def peak_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The most users active at one instant of each hour."""
+    return activity.peak_active_users(events.read_events(spark, source_dir))
+
+
+def event_property_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paths and value types of the events' JSON properties, with their fill rates."""
+    return activity.property_profile(events.read_events(spark, source_dir))
