@@ -15,8 +15,23 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from dimforge.operators.dedup import latest_per_key
 from dimforge.operators.merge import SnapshotTable, batch_numbers
-from dimforge.plans import activity, analytics, audits, history, incremental, planning, quality, quarantine, refresh
+from dimforge.plans import (
+    activity,
+    analytics,
+    audits,
+    baskets,
+    daily_customers,
+    history,
+    incremental,
+    parties,
+    planning,
+    quality,
+    quarantine,
+    refresh,
+    supply,
+)
 from dimforge.plans import warehouse as build
 from dimforge.plans.graph import LAYER_OF, LAYERS, Warehouse
 from dimforge.sources import events
@@ -335,6 +350,40 @@ def provider_supply_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     return planning.provider_dependence(w.fct_recipe_composition, w.dim_ingredients, w.dim_providers, w.fct_sales_transactions)
 
 
+def component_requirements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Litres of raw materials and ingredients that each quarter's sales need."""
+    w = _w(spark, source_dir)
+    kept = latest_per_key(incremental.sales_rows(w.table("sales_transactions")), ["transaction_id"], incremental.sales_merge_order())
+    return supply.component_requirements(kept, w.fct_recipe_composition)
+
+
+def supply_network_rank(spark: SparkSession, source_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Providers by how much the flavour range hangs on them, indirect ties included."""
+    w = _w(spark, source_dir)
+    links = supply.supply_links(w.fct_recipe_composition, w.dim_ingredients, w.dim_providers)
+    return supply.provider_rank(links, w.dim_providers, run_dir or work_dir(spark, "supply_rank"))
+
+
+# --------------------------------------------------------------- customers
+
+
+def customer_spelling_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers grouped by party, where one was recorded under several spellings."""
+    return parties.spelling_groups(_w(spark, source_dir).dim_customers)
+
+
+def flavours_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sets of flavours that at least ten customers bought, with their lift."""
+    return baskets.bought_together(_w(spark, source_dir).fct_sales_transactions)
+
+
+def active_customers_by_span(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Distinct buying customers of the last 7, 30, 90 and 365 days, for each calendar day, from daily sketches."""
+    w, path = _w(spark, source_dir), store_dir or work_dir(spark, "daily_customers")
+    daily_customers.store_daily_sketches(w.fct_sales_transactions, path)
+    return daily_customers.customers_by_span(daily_customers.read_daily_sketches(spark, path), w.dim_date, (7, 30, 90, 365))
+
+
 # ------------------------------------------------------ incremental merges
 
 
