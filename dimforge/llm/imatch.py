@@ -45,20 +45,33 @@ def lexicon(docs: DataFrame, low: float = 0.005, high: float = 0.05) -> DataFram
     )
 
 
+def _subsets(codes: Column, one_in: int, count: int) -> Column:
+    """The terms of the first ``count`` of ``one_in`` random subsets."""
+    number = lambda c: F.shiftright(c, 7).bitwiseAND(F.lit(one_in - 1).cast("long"))
+    # Terms of other subsets go first, so that each subset only looks through the rest.
+    near = codes if count == one_in else F.filter(codes, lambda c: number(c) < count)
+    ids = F.array(*(F.lit(i).cast("long") for i in range(count)))
+    return F.flatten(F.transform(F.array(near), lambda rest: F.transform(ids, lambda i: F.filter(rest, lambda c: number(c) == i))))
+
+
 def _hashes(codes: Column) -> Column:
     """Hashes of a document's sorted terms, one for each subset; a text without terms has only the first."""
-    subsets = F.array(*(F.struct(F.lit(m).alias("one_in"), F.lit(i).alias("i")) for m, count in SUBSETS for i in range(count)))
     digits = lambda h: F.lower(F.substring(F.lpad(F.hex(h), 16, "0"), 1, DIGITS))
-    parts = F.transform(subsets, lambda s: F.filter(codes, lambda c: F.pmod(F.shiftright(c, 7), s["one_in"]) == s["i"]))
+    parts = F.concat(*(_subsets(codes, one_in, count) for one_in, count in SUBSETS))
     return F.transform(parts, lambda part, i: F.when((F.size(part) > 0) | (i == 0), digits(F.xxhash64(part))).otherwise(EMPTY))
 
 
-def _on_one_basis(a: Column, b: Column) -> Column:
-    """The hashes of two texts, both over all terms if only one of the texts has lexicon terms."""
-    full = lambda x: F.when(x["known"], _hashes(x["all"])).otherwise(x["print"])
-    return F.when(a["known"] == b["known"], F.struct(a["print"].alias("a"), b["print"].alias("b"))).otherwise(
-        F.struct(full(a).alias("a"), full(b).alias("b"))
-    )
+def _fingerprint(codes: Column, all_codes: Column) -> Column:
+    """Hashes of a text's lexicon terms, all empty if it has none, and of all its terms."""
+    none = F.array_repeat(F.lit(EMPTY), sum(count for _, count in SUBSETS))
+    by_lexicon = F.when(F.size(codes) > 0, _hashes(codes)).otherwise(none)
+    return F.struct(by_lexicon.alias("lexicon"), _hashes(all_codes).alias("all"))
+
+
+def compare(a: Column, b: Column) -> Column:
+    """Likeness of two fingerprints: by lexicon terms if both texts have some, else by all terms."""
+    in_lexicon = (a["lexicon"][0] != EMPTY) & (b["lexicon"][0] != EMPTY)
+    return F.when(in_lexicon, likeness(a["lexicon"], b["lexicon"])).otherwise(likeness(a["all"], b["all"]))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -131,9 +144,8 @@ def compare_edited(docs: DataFrame, low: float = 0.005, high: float = 0.05) -> D
     the edited text and to the next text.
 
     Null texts count as empty. Rows without doc_id come first, equal ids are ordered by
-    text; both are kept. A text without any term of the lexicon is hashed by all of its
-    terms, through the same subsets; if only one of two texts has lexicon terms, all terms
-    of both are compared. Equal texts have equal fingerprints. Other columns of docs are ignored.
+    text; both are kept. A fingerprint also holds hashes of all terms, by which texts without
+    any term of the lexicon are compared. Equal texts have equal fingerprints. Other columns of docs are ignored.
     """
     known = stored(lexicon(docs, low, high), "lexicon")
     text = F.col("text")
@@ -160,10 +172,7 @@ def compare_edited(docs: DataFrame, low: float = 0.005, high: float = 0.05) -> D
     keys = ["range", "row", "closing", "doc_id", "n_chars", "edited_sha256"]
     codes = lambda side: F.sort_array(F.collect_list(F.when(F.col("word.side").bitwiseAND(side) != 0, F.col("code"))))
     whole = lambda side: F.first(f"word.{side}", ignorenulls=True)
-    marked = lambda side: F.struct(
-        (F.size(side) > 0).alias("known"), F.col(f"{side}_all").alias("all"),
-        _hashes(F.when(F.size(side) > 0, F.col(side)).otherwise(F.col(f"{side}_all"))).alias("print"),
-    ).alias(side)
+    marked = lambda side: _fingerprint(F.col(side), F.col(f"{side}_all")).alias(side)
     prints = (
         words.join(F.broadcast(known), F.col("word.term") == F.col("term"), "left")
         .where("code is not null or word.side = 0")
@@ -176,10 +185,9 @@ def compare_edited(docs: DataFrame, low: float = 0.005, high: float = 0.05) -> D
     return (
         prints.withColumn("following", F.lead("own").over(order))
         .where(~F.col("closing"))
-        .select("*", _on_one_basis(own, other).alias("edit"), _on_one_basis(own, following).alias("next"))
         .select(
             "doc_id", "n_chars", "edited_sha256",
-            F.concat_ws("", "own.print").alias("fingerprint"), F.concat_ws("", "other.print").alias("edited_fingerprint"),
-            likeness(F.col("edit.a"), F.col("edit.b")).alias("near_edited"), likeness(F.col("next.a"), F.col("next.b")).alias("near_next"),
+            F.concat_ws("", "own.lexicon", "own.all").alias("fingerprint"), F.concat_ws("", "other.lexicon", "other.all").alias("edited_fingerprint"),
+            compare(own, other).alias("near_edited"), compare(own, following).alias("near_next"),
         )
     )

@@ -173,3 +173,28 @@ def test_each_place_of_an_item_is_found():
 def test_closest_part():
     item, text = np.array([1, 2, 3, 4]), np.array([9, 1, 2, 8, 3, 4, 9])
     assert decontaminate.closest(item, text) == (1, 1, 6)
+
+
+def plain_likeness(a: str, b: str) -> float:
+    """Likeness by nothing but two fingerprints."""
+    parts = [[x[i : i + 6] for i in range(0, len(x), 6)] for x in (a, b)]
+    size = len(parts[0]) // 2  # hashes of lexicon terms, then those of all terms
+    lexicon = imatch.EMPTY not in (parts[0][0], parts[1][0])
+    parts = [p[:size] if lexicon else p[size:] for p in parts]
+    best, start = float(parts[0][0] == parts[1][0]), 1
+    for _, count in imatch.SUBSETS[1:]:
+        pairs = [(x, y) for x, y in zip(parts[0][start : start + count], parts[1][start : start + count]) if (x, y) != (imatch.EMPTY,) * 2]
+        if len(pairs) >= 4:
+            best = max(best, sum(x == y for x, y in pairs) / len(pairs))
+        start += count
+    return best
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_likeness_follows_from_fingerprints(spark, data_root, folder):
+    docs = spark.read.parquet(f"{data_root}/{folder}/documents.parquet")
+    rows = sorted(imatch.compare_edited(docs).collect(), key=lambda r: r["doc_id"])
+    assert all(abs(plain_likeness(r["fingerprint"], r["edited_fingerprint"]) - r["near_edited"]) < 1e-9 for r in rows)
+    if folder == "sf0.01":  # ids are distinct there, so the next document is known
+        following = [*rows[1:], rows[0]]
+        assert all(abs(plain_likeness(a["fingerprint"], b["fingerprint"]) - a["near_next"]) < 1e-9 for a, b in zip(rows, following))
