@@ -47,7 +47,7 @@ def lexicon(docs: DataFrame, low: float = 0.005, high: float = 0.05) -> DataFram
 
 def _subsets(codes: Column, one_in: int, count: int) -> Column:
     """The terms of the first ``count`` of ``one_in`` random subsets."""
-    number = lambda c: F.shiftright(c, 7).bitwiseAND(F.lit(one_in - 1).cast("long"))
+    number = lambda c: F.shiftright(c, 7).bitwiseAND(F.lit(one_in - 1).cast("long"))
     # Terms of other subsets go first, so that each subset only looks through the rest.
     near = codes if count == one_in else F.filter(codes, lambda c: number(c) < count)
     ids = F.array(*(F.lit(i).cast("long") for i in range(count)))
@@ -56,7 +56,7 @@ def _subsets(codes: Column, one_in: int, count: int) -> Column:
 
 def _hashes(codes: Column) -> Column:
     """Hashes of a document's sorted terms, one for each subset; a text without terms has only the first."""
-    digits = lambda h: F.lower(F.substring(F.lpad(F.hex(h), 16, "0"), 1, DIGITS))
+    digits = lambda h: F.lower(F.substring(F.lpad(F.hex(h), 16, "0"), 1, DIGITS))
     parts = F.concat(*(_subsets(codes, one_in, count) for one_in, count in SUBSETS))
     return F.transform(parts, lambda part, i: F.when((F.size(part) > 0) | (i == 0), digits(F.xxhash64(part))).otherwise(EMPTY))
 
@@ -121,7 +121,7 @@ def with_next(docs: DataFrame) -> DataFrame:
         "*", _range_of(F.col("doc_id"), cuts).alias("own"), _range_of(F.try_subtract("doc_id", F.lit(1)), cuts).alias("before")
     )
     own, before = F.col("own"), F.col("before")
-    mark = lambda where, closing: F.struct(where.cast("int").alias("range"), F.lit(closing).alias("closing"))
+    mark = lambda where, closing: F.struct(where.cast("int").alias("range"), F.lit(closing).alias("closing"))
     first = rows.where(F.col("doc_id").isNull() if nulls else F.col("doc_id") == F.lit(lowest)).orderBy("text").limit(1)
     dealt = placed.select(
         F.explode(F.when(own != before, F.array(mark(own, False), mark(before, True))).otherwise(F.array(mark(own, False)))).alias("at"),
@@ -155,11 +155,11 @@ def compare_edited(docs: DataFrame, low: float = 0.005, high: float = 0.05) -> D
     rows = rows.select(
         "range", "closing", "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
         terms(text).alias("own"), terms(F.col("edited")).alias("other"),
-    )
-    word = lambda term, side, own, other: F.struct(term.alias("term"), F.lit(side).alias("side"), own.alias("own"), other.alias("other"))
+    )
+    word = lambda term, side, own, other: F.struct(term.alias("term"), F.lit(side).alias("side"), own.alias("own"), other.alias("other"))
     none = F.lit(None).cast("array<long>")
-    tagged = lambda c, side: F.transform(c, lambda w: word(w, side, none, none))
-    all_codes = lambda c: F.sort_array(F.transform(c, code))
+    tagged = lambda c, side: F.transform(c, lambda w: word(w, side, none, none))
+    all_codes = lambda c: F.sort_array(F.transform(c, code))
     # Keeps every row, and brings the codes of all its terms.
     no_term = F.array(word(F.lit(None).cast("string"), 0, all_codes(F.col("own")), all_codes(F.col("other"))))
     rows = rows.select(
@@ -167,12 +167,12 @@ def compare_edited(docs: DataFrame, low: float = 0.005, high: float = 0.05) -> D
         F.concat(
             no_term, tagged(F.array_intersect("own", "other"), 3), tagged(F.array_except("own", "other"), 1), tagged(F.array_except("other", "own"), 2)
         ).alias("words"),
-    )
+    )
     words = rows.withColumn("word", F.explode("words")).drop("words")
     keys = ["range", "row", "closing", "doc_id", "n_chars", "edited_sha256"]
-    codes = lambda side: F.sort_array(F.collect_list(F.when(F.col("word.side").bitwiseAND(side) != 0, F.col("code"))))
-    whole = lambda side: F.first(f"word.{side}", ignorenulls=True)
-    marked = lambda side: _fingerprint(F.col(side), F.col(f"{side}_all")).alias(side)
+    codes = lambda side: F.sort_array(F.collect_list(F.when(F.col("word.side").bitwiseAND(side) != 0, F.col("code"))))
+    whole = lambda side: F.first(f"word.{side}", ignorenulls=True)
+    marked = lambda side: _fingerprint(F.col(side), F.col(f"{side}_all")).alias(side)
     prints = (
         words.join(F.broadcast(known), F.col("word.term") == F.col("term"), "left")
         .where("code is not null or word.side = 0")
@@ -189,5 +189,5 @@ def compare_edited(docs: DataFrame, low: float = 0.005, high: float = 0.05) -> D
             "doc_id", "n_chars", "edited_sha256",
             F.concat_ws("", "own.lexicon", "own.all").alias("fingerprint"), F.concat_ws("", "other.lexicon", "other.all").alias("edited_fingerprint"),
             compare(own, other).alias("near_edited"), compare(own, following).alias("near_next"),
-        )
+        )
     )

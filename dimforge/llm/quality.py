@@ -114,11 +114,11 @@ class QualityModel:
     def cotrain(
         cls, labelled: tuple[np.ndarray, np.ndarray], y: np.ndarray, pool: tuple[np.ndarray, np.ndarray],
         rounds: int = 4, confidence: float = 0.97, per_round: int = 1000,
-    ) -> QualityModel:
+    ) -> QualityModel:
         held = np.arange(len(y)) % 4 == 3
         x, known = [[v[~held]] for v in labelled], [[y[~held]], [y[~held]]]
         free = [np.ones(len(pool[0]), bool), np.ones(len(pool[0]), bool)]
-        fit = lambda: tuple(Logistic.fit(np.concatenate(x[v]), np.concatenate(known[v])) for v in (0, 1))
+        fit = lambda: tuple(Logistic.fit(np.concatenate(x[v]), np.concatenate(known[v])) for v in (0, 1))
         views = fit()
         for _ in range(rounds if len(pool[0]) else 0):
             given = 0
@@ -139,7 +139,7 @@ class QualityModel:
     def score(self, text: np.ndarray, record: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Probability of good quality by the text, by the record, and by both."""
         logits = [c.logit(v.logit(x)[:, None]) for c, v, x in zip(self.calibrated, self.views, (text, record), strict=True)]
-        one = lambda z: 1 / (1 + np.exp(-z))
+        one = lambda z: 1 / (1 + np.exp(-z))
         return one(logits[0]), one(logits[1]), self.combined.probability(np.stack(logits, axis=1))
 
 

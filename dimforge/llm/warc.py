@@ -95,7 +95,7 @@ def read_archive(uri: str) -> Iterator[tuple]:
                 stream.read(4)
                 http, _, payload = block.partition(b"\r\n\r\n")
                 digest = head["warc-payload-digest"].removeprefix("sha1:")
-                page = lambda name: None if (x := head.get(name, "").strip("<>").rpartition(":")[2]) in ("", "none") else int(x)
+                page = lambda name: None if (x := head.get(name, "").strip("<>").rpartition(":")[2]) in ("", "none") else int(x)
                 if head["warc-type"] == "response" and payload_digest(payload) != digest:
                     raise ValueError(f"damaged record {head['warc-record-id']} in {uri}")
                 length = int(_fields(http.split(b"\r\n")[1:])["content-length"])

@@ -66,11 +66,11 @@ def test_views_teach_each_other():
     rng = np.random.default_rng(0)
     y = rng.random(6000) < 0.5
     views = tuple((y[:, None] * 2.4 + rng.normal(size=(6000, 6)) * 2).astype(np.float32) for _ in range(2))
-    pick = lambda s: tuple(v[s] for v in views)
+    pick = lambda s: tuple(v[s] for v in views)
     few, pool, rest = slice(0, 60), slice(60, 4000), slice(4000, None)
     taught = quality.QualityModel.cotrain(pick(few), y[few].astype(float), pick(pool), confidence=0.9)
     alone = quality.QualityModel.cotrain(pick(few), y[few].astype(float), tuple(v[:0] for v in views))
-    right = lambda m: np.mean((m.score(*pick(rest))[2] > 0.5) == y[rest])
+    right = lambda m: np.mean((m.score(*pick(rest))[2] > 0.5) == y[rest])
     assert right(taught) > right(alone) - 0.005 and right(taught) > 0.9
 
 

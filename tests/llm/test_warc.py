@@ -12,7 +12,7 @@ from dimforge.llm import warc
 PAGES = [
     (1, "http://a.example/x y", "<p>same</p>"), (4, "http://b.example", "<p>same</p>"), (3, None, "<p>same</p>"), (2, "http://c.example", None),
     (5, "http://d.example", ""), (None, "http://e.example", "<p>same</p>"), (6, "é", "long é\r\n\r\n" * 40_000), (7, "http://f.example", "WARC/1.1\r\n\r\n"), (7, "http://f.example", "WARC/1.1\r\n\r\n"),
-]
+]
 
 
 def test_round_trip(spark, scratch):
