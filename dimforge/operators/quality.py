@@ -140,7 +140,7 @@ def foreign_key_report(child: DataFrame, table_name: str, foreign_keys: Sequence
         [k.parent.select(F.lit(k.check_name).alias("check"), F.col(k.key).cast("string").alias("value")) for k in foreign_keys]
     )
     orphans = held.join(known, ["check", "value"], "left_anti")
-    rows_of = lambda k: F.coalesce(F.sum(F.when(F.col("check") == k.check_name, F.col("rows"))), F.lit(0))
+    rows_of = lambda k: F.coalesce(F.sum(F.when(F.col("check") == k.check_name, F.col("rows"))), F.lit(0))
     return evaluate_rules(orphans, [Rule(k.check_name, table_name, rows_of(k), k.passes) for k in foreign_keys])
 
 

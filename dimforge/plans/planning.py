@@ -49,7 +49,7 @@ def revenue_restatements(sales_rows: DataFrame, batches: Sequence[int]) -> DataF
         return F.struct(
             batch.cast("int").alias("batch_number"), lines.cast("bigint").alias("lines"), cents.cast("bigint").alias("cents"),
             new.cast("bigint").alias("new_lines"), fixed.cast("bigint").alias("corrected_lines"),
-        )
+        )
 
     zero = F.lit(0)
     added = entry(F.col("batch_number"), F.lit(1), F.col("cents"), F.col("first"), corrected)

@@ -1,15 +1,20 @@
 """A lasting warehouse that takes one delivery of extracts after another.
 
-Every delivery is stored, the marts are built from all deliveries so far into a new
-folder, and a log entry then makes that folder the current state. Readers follow the
-log, so they see all marts before a delivery or all after it. A run that stops
-halfway leaves no entry, and the next run starts with that delivery again.
+Every delivery is stored, and a log entry per batch and mart names the folders that
+hold the mart as it stands after that batch. Marts that are made row by row only gain
+the delivery's own rows; any other mart is built again if the delivery has rows it
+reads, and keeps its folder if not. When a batch is delivered again, or late, the
+states of the batches after it follow, so the log always adds up in batch order.
+
+All entries of a delivery are committed as one file. Readers follow the log, so they
+see all marts before a delivery or all after it. A run that stops halfway leaves no
+entry, and the next run starts with that delivery again.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -17,15 +22,17 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimforge.operators.merge import batch_numbers
-from dimforge.plans.graph import LAYERS, Warehouse
+from dimforge.plans.graph import LAYERS, MODELS, Warehouse
 from dimforge.sources.layers import LayerStore
 from dimforge.sources.manifest import SOURCE_NAMES
 
 LOG_SCHEMA = (
-    "version int, folder string, batch_number int, digest string, table_name string, "
+    "version int, delivery string, batch_number int, digest string, table_name string, folders array<string>, "
     "rows_added bigint, rows_removed bigint, row_count bigint"
 )
-DELIVERED, MARTS = "delivered", "marts"
+DELIVERED, PARTS = "delivered", "parts"
+#: Marts with one row per source row, made from that row alone.
+ROW_BY_ROW = ("dim_raw_materials", "dim_ingredients", "dim_recipes", "fct_sales_transactions", "fct_recipe_composition")
 
 
 def bag_changes(before: DataFrame | None, after: DataFrame) -> DataFrame:
@@ -34,15 +41,13 @@ def bag_changes(before: DataFrame | None, after: DataFrame) -> DataFrame:
     if before is not None:
         rows = rows.unionByName(before.withColumn("__n", F.lit(-1)))
     kinds = rows.groupBy(*after.columns).agg(F.sum("__n").alias("change"), F.count_if(F.col("__n") > 0).alias("now"))
-    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
-    change = F.col("change")
-    return kinds.agg(
-        total(F.greatest(change, F.lit(0))).alias("rows_added"), total(F.greatest(-change, F.lit(0))).alias("rows_removed"), total("now").alias("row_count")
-    )
+    change, none = F.col("change"), F.lit(0)
+    totals = {"rows_added": F.greatest(change, none), "rows_removed": F.greatest(-change, none), "row_count": F.col("now")}
+    return kinds.agg(*[F.coalesce(F.sum(c), none).cast("bigint").alias(name) for name, c in totals.items()])
 
 
 def digest(tables: Mapping[str, DataFrame]) -> str:
-    """A text that is equal for equal bags of rows in all tables."""
+    """A text that is equal for equal bags of rows in all tables; it has one word per table."""
     parts = [
         t.agg(F.concat_ws(":", F.lit(name), F.count(F.lit(1)), F.sum(F.xxhash64(*t.columns).cast("decimal(38,0)"))).alias("part"))
         for name, t in sorted(tables.items())
@@ -50,6 +55,13 @@ def digest(tables: Mapping[str, DataFrame]) -> str:
     return " ".join(p.first()["part"] for p in parts)
 
 
+def sources_of(table: str) -> set[str]:
+    """The raw tables that a table of the warehouse is made from."""
+    if table in SOURCE_NAMES:
+        return {table}
+    return {s for i in (MODELS[table][1] if table in MODELS else ()) for s in sources_of(i)}
+
+
 @dataclass(frozen=True)
 class LivingWarehouse:
     """The ten marts below ``root``, kept current delivery by delivery."""
@@ -58,7 +70,7 @@ class LivingWarehouse:
     root: str
 
     def log(self) -> DataFrame:
-        """One row per applied delivery and mart."""
+        """One row per mart and batch, for each delivery that set or changed the mart's state after that batch."""
         try:
             return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/log")
         except AnalysisException as exc:
@@ -66,43 +78,90 @@ class LivingWarehouse:
                 raise
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
-    def _deliveries(self) -> list[Row]:
-        """Applied deliveries, oldest first."""
-        return self.log().select("version", "folder", "batch_number", "digest").distinct().orderBy("version").collect()
+    def _standing(self) -> DataFrame:
+        """The log entries in force: the latest of each batch and mart."""
+        latest = Window.partitionBy("batch_number", "table_name").orderBy(F.desc("version"))
+        return self.log().withColumn("place", F.row_number().over(latest)).where("place = 1").drop("place")
+
+    def _states(self) -> dict[int, dict[str, Row]]:
+        """Entries in force by batch, ascending, and mart."""
+        states: dict[int, dict[str, Row]] = {}
+        for entry in self._standing().orderBy("batch_number").collect():
+            states.setdefault(entry["batch_number"], {})[entry["table_name"]] = entry
+        return states
 
-    def mart(self, name: str) -> DataFrame:
-        """The current state of a mart."""
-        return LayerStore(self.spark, f"{self.root}/{self._deliveries()[-1]['folder']}").read(MARTS, name)
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.parquet(*[f"{self.root}/{f}" for f in folders])
+
+    def mart(self, name: str, batch_number: int | None = None) -> DataFrame:
+        """A mart as it stands after a batch, by default the last one."""
+        states = self._states()
+        return self._read(states[max(states) if batch_number is None else batch_number][name]["folders"])
 
     def deliver(self, batch_number: int, sources: Mapping[str, DataFrame]) -> bool:
         """Apply all rows of one batch, in place of its earlier delivery; False if they are the same."""
-        applied = self._deliveries()
-        standing = {d["batch_number"]: d for d in applied}
+        states = self._states()
         mark = digest(sources)
-        if batch_number in standing and standing[batch_number]["digest"] == mark:
+        standing = states.get(batch_number)
+        replaced = standing["dim_date"]["digest"] if standing else " ".join(f"{name}:0" for name in sources)
+        if standing and mark == replaced:
             return False
-        folder = f"delivery-{uuid.uuid4().hex}"
-        store = LayerStore(self.spark, f"{self.root}/{folder}")
+        changed = {part.split(":")[0] for part in {*mark.split()} ^ {*replaced.split()}}
+
+        delivery = f"delivery-{uuid.uuid4().hex}"
+        store = LayerStore(self.spark, f"{self.root}/{delivery}")
         store.write_all(DELIVERED, sources)
-        folders = [d["folder"] for b, d in standing.items() if b != batch_number] + [folder]
-        raw = {
-            name: self.spark.read.schema(table.schema).parquet(*[f"{self.root}/{f}/{DELIVERED}/{name}" for f in folders])
-            for name, table in sources.items()
-        }
-        store.write_all(MARTS, Warehouse(self.spark, raw).layer("marts"))
-        earlier = LayerStore(self.spark, f"{self.root}/{applied[-1]['folder']}") if applied else None
-        changes = [
-            (len(applied) + 1, folder, batch_number, mark, name, *bag_changes(earlier and earlier.read(MARTS, name), store.read(MARTS, name)).first())
-            for name in LAYERS["marts"]
-        ]
-        self.spark.createDataFrame(changes, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/log")
+        own = Warehouse(self.spark, {name: store.read(DELIVERED, name) for name in sources})
+        gained = store.write_all(PARTS, {name: own.table(name) for name in ROW_BY_ROW})
+
+        deliveries = {b: state["dim_date"]["delivery"] for b, state in states.items()} | {batch_number: delivery}
+        version = 1 + max((e["version"] for state in states.values() for e in state.values()), default=0)
+        entries, before, before_was = [], {}, {}
+        for batch in sorted(deliveries):
+            was = states.get(batch, {})
+            if batch < batch_number:
+                before = before_was = was
+                continue
+            folders: dict[str, list[str]] = {}
+            for name in ROW_BY_ROW:
+                part = f"{delivery}/{PARTS}/{name}" if batch == batch_number else was[name]["folders"][-1]
+                folders[name] = [*(before[name]["folders"] if before else []), part]
+            for name in LAYERS["marts"]:
+                known = was.get(name) or before.get(name)
+                if name not in folders and known and not changed & sources_of(name):
+                    folders[name] = known["folders"]
+            missing = [name for name in LAYERS["marts"] if name not in folders]
+            if missing:
+                upto = [f for b, f in deliveries.items() if b <= batch]
+                full = Warehouse(self.spark, {name: self._read([f"{f}/{DELIVERED}/{name}" for f in upto]) for name in sources})
+                store.write_all(f"after-{batch}", {name: full.table(name) for name in missing})
+                folders |= {name: [f"{delivery}/after-{batch}/{name}"] for name in missing}
+
+            now = {}
+            for name in LAYERS["marts"]:
+                earlier, same = before.get(name), was.get(name)
+                if name in ROW_BY_ROW:
+                    added = gained[name] if batch == batch_number else same["rows_added"]
+                    counts = (added, 0, added + (earlier["row_count"] if earlier else 0))
+                elif earlier and folders[name] == earlier["folders"]:
+                    counts = (0, 0, earlier["row_count"])
+                elif same and earlier and name in before_was and (folders[name], earlier["folders"]) == (same["folders"], before_was[name]["folders"]):
+                    counts = (same["rows_added"], same["rows_removed"], same["row_count"])
+                else:
+                    counts = tuple(bag_changes(earlier and self._read(earlier["folders"]), self._read(folders[name])).first())
+                added, removed, held = counts
+                now[name] = Row(
+                    version=version, delivery=deliveries[batch], batch_number=batch, digest=mark if batch == batch_number else same["digest"],
+                    table_name=name, folders=folders[name], rows_added=added, rows_removed=removed, row_count=held,
+                )
+            entries += now.values()
+            before, before_was = now, was or before_was
+        self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/log")
         return True
 
     def changes(self) -> DataFrame:
-        """What the latest delivery of each batch changed in each mart."""
-        latest = Window.partitionBy("batch_number", "table_name").orderBy(F.desc("version"))
-        rows = self.log().withColumn("place", F.row_number().over(latest)).where("place = 1")
-        return rows.select("batch_number", "table_name", "rows_added", "rows_removed", "row_count")
+        """What each batch changed in each mart, against the state after the batch before it."""
+        return self._standing().select("batch_number", "table_name", "rows_added", "rows_removed", "row_count")
 
 
 def apply_deliveries(target: LivingWarehouse, w: Warehouse) -> list[int]:

@@ -703,7 +703,7 @@ _RECIPE_ORDER = ", ".join(
         "recipe_id", "raw_material_id", "raw_material_ratio", "flavour_id", "flavour_ratio", "ingredient_id",
         "ingredient_ratio", "total_ratio", "heat_process", "yield_percentage", "batch_number",
     )
-)
+)
 _RECIPE_REASONS = {
     "primary_key": f"row_number() OVER (PARTITION BY recipe_key ORDER BY generation_date DESC NULLS LAST, {_RECIPE_ORDER}) > 1",
     "recipe_raw_material": _lacks("raw_material_id", DIM_RAW_MATERIALS, "raw_material_id"),

@@ -84,12 +84,12 @@ def test_forecast_beats_plain_ones_and_ignores_later_sales(spark, sf001):
     rows = planning.demand_forecast(incremental.sales_rows(sales)).collect()
     doubled = F.when(F.col("transaction_date") >= "2024-10-01", F.col("quantity_liters") * 2).otherwise(F.col("quantity_liters"))
     other = planning.demand_forecast(incremental.sales_rows(sales.withColumn("quantity_liters", doubled))).collect()
-    pick = lambda rs: {(r["flavour_id"], r["month"]): r["forecast_liters"] for r in rs}
+    pick = lambda rs: {(r["flavour_id"], r["month"]): r["forecast_liters"] for r in rs}
     assert pick(rows) == pick(other) and min(pick(rows).values()) >= 0 and len(pick(rows)) == len(rows)
     lines = latest_per_key(incremental.sales_rows(sales), ["transaction_id"], incremental.sales_merge_order())
     september = lines.where("transaction_date >= '2024-09-01' and transaction_date < '2024-10-01'")
     last = {r[0]: r[1] or 0 for r in september.groupBy("flavour_id").agg(F.sum("quantity_liters")).collect()}
-    error = lambda guess: sum((r["actual_liters"] - guess(r)) ** 2 for r in rows)
+    error = lambda guess: sum((r["actual_liters"] - guess(r)) ** 2 for r in rows)
     assert error(lambda r: r["forecast_liters"]) < min(error(lambda r: last.get(r["flavour_id"], 0)), error(lambda r: 0))
 
 
@@ -114,8 +114,34 @@ def test_lasting_warehouse_equals_a_full_build_and_resumes(spark, data_root, scr
     assert 1 not in apply_deliveries(target, w) and apply_deliveries(target, w) == []
     for name in LAYERS["marts"]:
         assert bag_changes(target.mart(name), w.table(name)).select("rows_added", "rows_removed").first() == (0, 0)
-    # A changed delivery takes the place of the earlier one.
-    assert target.deliver(1, first | {"customers": first["customers"].limit(0)})
-    assert target.mart("dim_customers").count() == w.table("customers").where("batch_number > 1").select("customer_id").distinct().count()
-    changes = target.changes().where("table_name = 'dim_date'").orderBy("batch_number").collect()
-    assert [r["row_count"] for r in changes] == [1096] * len(changes)
+
+
+def _adds_up(target: LivingWarehouse) -> None:
+    """Every state follows from the one before it, and equals its mart."""
+    for name in LAYERS["marts"]:
+        before = 0
+        for r in target.changes().where(F.col("table_name") == name).orderBy("batch_number").collect():
+            before += r["rows_added"] - r["rows_removed"]
+            assert r["row_count"] == before, (name, r)
+        assert target.mart(name).count() == before
+
+
+def test_log_adds_up_after_changed_and_late_deliveries(spark, odd, scratch):
+    w = Warehouse.from_folder(spark, odd)
+    rows = {b: {n: w.table(n).where(F.col("batch_number") == b) for n in LAYERS["raw"]} for b in (1, 2, 3)}
+    target = LivingWarehouse(spark, scratch)
+    for b in (1, 3):
+        assert target.deliver(b, rows[b])
+    facts = {r["batch_number"]: r for r in target._standing().where("table_name = 'fct_recipe_composition'").collect()}
+    assert facts[3]["folders"][0] == facts[1]["folders"][0]  # earlier rows are shared, not written again
+    assert target.deliver(2, rows[2])  # late: takes its place between the others
+    _adds_up(target)
+    fewer = rows[1] | {"customers": rows[1]["customers"].limit(3), "recipes": rows[1]["recipes"].limit(0)}
+    assert target.deliver(1, fewer) and not target.deliver(1, fewer)
+    _adds_up(target)
+    delivered = {n: fewer[n].union(rows[2][n]).union(rows[3][n]) for n in LAYERS["raw"]}
+    whole = Warehouse(spark, delivered)
+    for name in LAYERS["marts"]:
+        assert bag_changes(target.mart(name), whole.table(name)).select("rows_added", "rows_removed").first() == (0, 0), name
+    calendar = target.changes().where("table_name = 'dim_date'").orderBy("batch_number").collect()
+    assert [(r["rows_added"], r["row_count"]) for r in calendar] == [(1096, 1096), (0, 1096), (0, 1096)]
