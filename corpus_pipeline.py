@@ -2,6 +2,11 @@
 
 Each stage takes the documents its predecessor kept. run() writes every stage's result
 as Parquet in the shared work folder and starts the next one from there.
+
+Null and empty texts pass through all stages as documents without words, of which
+near-duplicate removal keeps one. Repeated rows count as copies of each other. Columns of
+the documents beyond the usual ones are carried along whatever their names, and an empty
+table gives an empty result.
 """
 
 from __future__ import annotations
@@ -30,7 +35,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents so that the sources reach their target weights."""
-    return mixing.mix(docs).select(docs.columns)
+    return mixing.mix(docs, copy_column=None)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -63,11 +63,11 @@ def places(item: np.ndarray, text: np.ndarray, most: int) -> Iterator[tuple[int,
 
 
 class Finder:
-    """Finds items in texts. items: (item_id, text); those under MIN_WORDS words are left out."""
+    """Finds items in texts. items: (item_id, text); those under min_words words, two at least, are left out."""
 
-    def __init__(self, items: Iterable[tuple[int, str | None]], similarity: float = 0.8):
+    def __init__(self, items: Iterable[tuple[int, str | None]], similarity: float = 0.8, min_words: int = MIN_WORDS):
         self.similarity = similarity
-        split = [(i, w) for i, text in items if len(w := words(text)) >= MIN_WORDS]
+        split = [(i, w) for i, text in items if len(w := words(text)) >= max(2, min_words)]
         self.vocabulary = {w: k for k, w in enumerate(sorted({x for _, ws in split for x in ws}))}
         self.ids = [i for i, _ in split]
         self.items = [np.array([self.vocabulary[x] for x in ws], np.int64) for _, ws in split]
@@ -141,29 +141,30 @@ class Finder:
         return out
 
 
-def finders(benchmark: DataFrame, similarity: float, block_items: int) -> Iterator[Finder]:
+def finders(benchmark: DataFrame, similarity: float, block_items: int, min_words: int) -> Iterator[Finder]:
     """Finders for all items, block by block, so that none outgrows a task's memory."""
     block = []
     for row in benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null").toLocalIterator():
         block.append(tuple(row))
         if len(block) == block_items:
-            yield Finder(block, similarity)
+            yield Finder(block, similarity, min_words)
             block = []
     if block:
-        yield Finder(block, similarity)
+        yield Finder(block, similarity, min_words)
 
 
-def find_items(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, block_items: int = 20_000) -> DataFrame:
+def find_items(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, block_items: int = 20_000, min_words: int = MIN_WORDS) -> DataFrame:
     """Places in documents that hold a benchmark item with at most 1 - similarity of its words edited.
 
     Returns doc_id, item_id, start_word, n_words and edits, one row per place; documents
     without any give no row. Case and punctuation don't matter. Null and empty texts hold
-    nothing, and items under five words are not searched. Repeated documents and items give
-    repeated rows. Each block of items reads the documents once.
+    nothing. Items under min_words words are not searched, as everyday phrases would match;
+    below five words only exact copies count. Repeated documents and items give repeated
+    rows. Each block of items reads the documents once.
     """
     spark = docs.sparkSession
     rows, out = docs.select(F.col("doc_id").cast("long"), "text"), None
-    for finder in finders(benchmark, similarity, block_items):
+    for finder in finders(benchmark, similarity, block_items, min_words):
         shared = spark.sparkContext.broadcast(finder)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -180,10 +181,14 @@ def find_items(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, b
     return spark.createDataFrame([], MATCH) if out is None else out
 
 
-def without_items(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, block_items: int = 20_000) -> DataFrame:
-    """The documents that hold no benchmark item, unchanged; no row is shuffled."""
+def without_items(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, block_items: int = 20_000, min_words: int = MIN_WORDS) -> DataFrame:
+    """The documents that hold no benchmark item, unchanged; no row is shuffled.
+
+    Items are found as in find_items. Null and empty texts are kept, repeated rows are
+    judged alike, an empty table stays empty, and any further columns are carried along.
+    """
     at = docs.columns.index("text")
-    for finder in finders(benchmark, similarity, block_items):
+    for finder in finders(benchmark, similarity, block_items, min_words):
         shared = docs.sparkSession.sparkContext.broadcast(finder)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:

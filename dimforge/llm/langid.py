@@ -5,9 +5,10 @@ characters before it. A text gets the language whose model has the lowest cross-
 per character. Four characters of 16 bits make a 64-bit code that serves as the n-gram's
 hash; a model is a sorted array of such codes with their log-probabilities.
 
-The n-grams are counted over all learning documents as a Spark aggregation. The model
-keeps those that make up at least MIN_SHARE of their language's text, so it has at most
-1 / MIN_SHARE entries per language, however large the corpus is.
+The n-grams are counted over all learning documents as a Spark aggregation, and discounts
+are estimated from all of them. The model keeps those n-grams that make up at least
+MIN_SHARE of their language's text, so it has at most 1 / MIN_SHARE entries per language
+and length, however large the corpus is. What the others held goes to shorter n-grams.
 """
 
 from __future__ import annotations
@@ -15,11 +16,11 @@ from __future__ import annotations
 import sys
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimforge.llm.tables import stored
@@ -56,26 +57,28 @@ def codes(text: str | None) -> np.ndarray:
 
 
 class LanguageModel:
-    """Interpolated Kneser-Ney estimates from the counts of one language's longest n-grams."""
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        order = np.argsort(grams)
-        tables = {ORDER: (grams[order], counts[order].astype(float))}
-        for o in range(ORDER - 1, 0, -1):  # shorter n-grams count the characters seen before them
-            keys, n = np.unique(tables[o + 1][0] & self._low(o), return_counts=True)
-            tables[o] = (keys, n.astype(float))
+    """Interpolated Kneser-Ney estimates of one language.
+
+    tables: for each length, n-grams with their counts and the counts of all n-grams that
+    share their context. seen: for each length, how many n-grams there are of count one, of
+    count two, and at all. Totals and seen cover the language's whole text; n-grams missing
+    from the tables leave their share to the shorter ones.
+    """
+
+    def __init__(self, tables: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]], seen: dict[int, tuple[int, int, int]]):
         self.grams: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         self.backoff: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        self.floor = 1.0 / (len(tables[1][0]) + 1)
+        self.floor = 1.0 / (seen[1][2] + 1)
         for o in range(1, ORDER + 1):
-            keys, n = tables[o]
-            once, twice = (n == 1).sum(), (n == 2).sum()
+            keys, n, total = tables.get(o, (np.empty(0, np.uint64), np.empty(0), np.empty(0)))
+            order = np.argsort(keys)
+            keys, once, twice = keys[order], *seen[o][:2]
             discount = once / (once + 2 * twice) if once and twice else 0.5
+            share = np.maximum(n[order] - discount, 0) / total[order]
             context, start = np.unique(keys >> np.uint64(16), return_index=True)
-            total, kinds = np.add.reduceat(n, start), np.diff(np.append(start, len(keys)))
-            self.backoff[o] = (context, discount * kinds / total)
-            share = np.maximum(n - discount, 0) / np.repeat(total, kinds)
-            rest = np.repeat(discount * kinds / total, kinds)
+            rest = 1 - np.add.reduceat(share, start) if len(keys) else share
+            self.backoff[o] = (context, rest)
+            rest = np.repeat(rest, np.diff(np.append(start, len(keys))))
             self.grams[o] = (keys, share + rest * self.probability(keys & self._low(o - 1), o - 1))
 
     @staticmethod
@@ -87,6 +90,8 @@ class LanguageModel:
         if order == 0:
             return np.full(len(grams), self.floor)
         keys, values = self.grams[order]
+        if not len(keys):
+            return self.probability(grams & self._low(order - 1), order - 1)
         at = np.minimum(np.searchsorted(keys, grams), len(keys) - 1)
         out, missing = values[at], keys[at] != grams
         if missing.any():
@@ -101,9 +106,9 @@ class LanguageModel:
 class Identifier:
     """All languages' models, merged into one sorted array for the n-grams any of them has seen."""
 
-    def __init__(self, counted: dict[str, tuple[np.ndarray, np.ndarray]]):
-        self.languages = sorted(counted)
-        self.models = [LanguageModel(*counted[x]) for x in self.languages]
+    def __init__(self, models: dict[str, LanguageModel]):
+        self.languages = sorted(models)
+        self.models = [models[x] for x in self.languages]
         if not self.models:
             return
         self.grams = np.unique(np.concatenate([m.grams[ORDER][0] for m in self.models]))
@@ -155,15 +160,43 @@ def count_grams(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
+def all_lengths(counts: DataFrame) -> DataFrame:
+    """(lang, length, gram, n, total): n-grams of every length, from counts of the longest.
+
+    The count of a shorter n-gram is the number of characters seen before it. total adds up
+    the counts of all n-grams with the same context.
+    """
+    longest, tables = counts.select("lang", F.lit(ORDER).alias("length"), "gram", "n"), []
+    for length in range(ORDER, 0, -1):
+        tables.append(longest)
+        end = F.col("gram").bitwiseAND(F.lit((1 << 16 * (length - 1)) - 1))
+        longest = longest.groupBy("lang", F.lit(length - 1).alias("length"), end.alias("gram")).agg(F.count("*").alias("n"))
+    same_context = Window.partitionBy("lang", "length", F.shiftrightunsigned("gram", 16))  # a row per character at most
+    return reduce(DataFrame.union, tables).withColumn("total", F.sum("n").over(same_context))
+
+
 def train(docs: DataFrame, min_share: float = MIN_SHARE) -> Identifier:
-    """Fit the models on all given rows (text, lang)."""
-    counts = stored(count_grams(docs), "char-grams")
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    kept = counts.join(F.broadcast(totals), "lang").where(F.col("n") >= F.col("total") * min_share)  # a row per language
-    table = kept.select("lang", "gram", "n").toArrow()
-    lang, gram, n = table["lang"].combine_chunks().dictionary_encode(), table["gram"].to_numpy(), table["n"].to_numpy()
-    index = lang.indices.to_numpy(zero_copy_only=False)
-    return Identifier({x: (gram[index == i].view(np.uint64), n[index == i]) for i, x in enumerate(lang.dictionary.to_pylist())})
+    """Fit the models on all given rows (text, lang).
+
+    Discounts and totals come from all n-grams; the models keep those n-grams that make up
+    at least min_share of their language's counts.
+    """
+    counts = stored(all_lengths(stored(count_grams(docs), "char-grams")), "char-grams-by-length")
+    seen = counts.groupBy("lang", "length").agg(
+        F.sum("n").alias("sum"), F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice"), F.count("*").alias("kinds")
+    )
+    seen = stored(seen, "char-gram-totals")  # a row per language and length
+    kept = counts.join(F.broadcast(seen), ["lang", "length"]).where(F.col("n") >= F.col("sum") * min_share)
+    table = kept.select("lang", "length", "gram", "n", "total").toArrow()
+    lang, length = table["lang"].combine_chunks().dictionary_encode(), table["length"].to_numpy()
+    index, names = lang.indices.to_numpy(zero_copy_only=False), lang.dictionary.to_pylist()
+    gram, n, total = table["gram"].to_numpy().view(np.uint64), table["n"].to_numpy(), table["total"].to_numpy()
+    tables, kinds = defaultdict(dict), defaultdict(dict)
+    for r in seen.collect():
+        at = (length == r["length"]) & (index == names.index(r["lang"])) if r["lang"] in names else np.zeros(len(gram), bool)
+        tables[r["lang"]][r["length"]] = (gram[at], n[at], total[at])
+        kinds[r["lang"]][r["length"]] = (r["once"], r["twice"], r["kinds"])
+    return Identifier({x: LanguageModel(tables[x], kinds[x]) for x in tables})
 
 
 def identify_languages(docs: DataFrame, learn: str, coverage: float = 0.999) -> DataFrame:

@@ -65,10 +65,12 @@ def mix(
     exponent: float = 0.7,
     epochs: float = 1.0,
     seed: int = 17,
+    copy_column: str | None = "copy",
 ) -> DataFrame:
     """The mixed corpus in random order: the columns of docs and copy (1, 2, ... per document).
 
-    A column of docs named copy is replaced. Null is a source like any other. Rows with
+    copy_column names the added column; one of docs with that name is replaced. With None
+    nothing is added or replaced. Null is a source like any other. Rows with
     equal doc_id get equal counts; a row without doc_id is drawn by its text. Texts may
     be null or empty. An empty table stays empty.
     """
@@ -76,10 +78,10 @@ def mix(
         repetition_rates(docs, weights, exponent, epochs).select("source", poisson_cdf(F.col("rate")).alias("cdf")), "source-rates"
     )
     key = F.coalesce(F.col("row.doc_id").cast("string"), F.concat(F.lit("text:"), F.coalesce("row.text", F.lit(""))))
-    rows = docs.select(F.struct(*(docs[c] for c in docs.columns if c != "copy")).alias("row"))
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns if c != copy_column)).alias("row"))
     drawn = rows.join(rates, F.col("row.source").eqNullSafe(F.col("source"))).select(
         "row", F.xxhash64(F.lit(seed), key).alias("key"), F.size(F.filter("cdf", lambda p: p <= uniform(F.lit(seed), key))).alias("copies")
     )
     copies = drawn.where("copies > 0").select("row", "key", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
     place = F.xxhash64("key", "copy")
-    return copies.withColumn("place", place).repartition("place").sortWithinPartitions("place").select("row.*", "copy")
+    return copies.withColumn("place", place).repartition("place").sortWithinPartitions("place").select("row.*", *([F.col("copy").alias(copy_column)] if copy_column else []))

@@ -29,7 +29,7 @@ from dimforge.llm.tables import stored
 SEED = 42
 STEP_BITS = 4
 SUBTREE_ROWS = 30_000
-ROW = "row_number_in_store"
+MIN_SUBTREE_ROWS = 500
 _CHUNK = 1 << 18
 
 
@@ -157,10 +157,12 @@ def _descend(rows: DataFrame, depth: int, bits: int, max_bits: int) -> DataFrame
     return rows.select("fingerprint", "node", mask.alias("mask"), F.least(own, own.bitwiseXOR(mask)).alias("pair"), own.alias("own"))
 
 
-def near_links(distinct: DataFrame, max_bits: int, subtree_rows: int = SUBTREE_ROWS) -> DataFrame:
+def near_links(distinct: DataFrame, max_bits: int, subtree_rows: int | None = None) -> DataFrame:
     """Links (a, b) that connect all nodes whose fingerprints differ in up to max_bits bits.
 
-    distinct: (fingerprint, node), each fingerprint once.
+    distinct: (fingerprint, node), each fingerprint once. Subtrees of about subtree_rows
+    fingerprints are finished in one task each; by default there are enough of them to keep
+    all shuffle partitions busy.
     """
 
     def finish(depth: int):
@@ -173,6 +175,9 @@ def near_links(distinct: DataFrame, max_bits: int, subtree_rows: int = SUBTREE_R
         return run
 
     n, depth, links = distinct.count(), 0, None
+    if subtree_rows is None:
+        partitions = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        subtree_rows = min(SUBTREE_ROWS, max(MIN_SUBTREE_ROWS, n // partitions))
     open_rows = distinct.select("fingerprint", "node", F.lit(0).cast("long").alias("mask"))
     bits = min(60, max(0, (n // subtree_rows).bit_length()))
     while True:
@@ -218,11 +223,14 @@ def keep_first(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> Da
     group has none. Rows are told apart by a stored number, so different texts under one
     doc_id are judged each by its own group.
     """
-    numbered = stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
-    marks = stored(fingerprints(numbered, shingle_words, ROW), "simhash")
-    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
-    distinct = stored(marks.groupBy("fingerprint").agg(F.min(ROW).alias("node"), F.min(rank).alias("first")), "distinct-simhash")
+    row = "row"
+    while row in docs.columns:
+        row += "_"
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    marks = stored(fingerprints(numbered, shingle_words, row), "simhash")
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row)
+    distinct = stored(marks.groupBy("fingerprint").agg(F.min(row).alias("node"), F.min(rank).alias("first")), "distinct-simhash")
     merged = components(near_links(distinct, max_bits), "a", "b")
     groups = distinct.join(merged, "node", "left").groupBy(F.coalesce("component", "node")).agg(F.min("first").alias("first"))
-    extra = marks.select(ROW).join(groups.select(f"first.{ROW}"), ROW, "left_anti")
-    return numbered.join(stored(extra, "extra-rows"), ROW, "left_anti").drop(ROW)
+    extra = marks.select(row).join(groups.select(f"first.{row}"), row, "left_anti")
+    return numbered.join(stored(extra, "extra-rows"), row, "left_anti").drop(row)

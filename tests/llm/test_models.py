@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -34,22 +35,53 @@ def test_languages_of_odd_rows(spark):
     assert langid.identify_languages(docs.limit(0), "true").count() == 0
 
 
-def test_emoji_are_no_letters():
-    model = langid.Identifier({"en": np.unique(langid.codes("the cat and the dog"), return_counts=True)})
+def learned(spark, text: str, **options) -> langid.Identifier:
+    return langid.train(spark.createDataFrame([("en", text), ("en", None), (None, "nobody")], "lang string, text string"), **options)
+
+
+def test_emoji_are_no_letters(spark):
+    model = learned(spark, "the cat and the dog")
     assert model.identify("😀🎉 🚀")[0] == "und"
     assert model.identify("😀 the dog")[0] == model.identify("𝒳𐐷")[0] == "en"
 
 
-def test_kneser_ney_probabilities_sum_to_one():
-    grams, counts = np.unique(langid.codes("the cat sat on the mat and that was that"), return_counts=True)
-    model = langid.LanguageModel(grams, counts)
-    letters = [0, *(ord(c) for c in "abcdehmnostw")]
-    for context in ("the", "tha", "zzz", "at "):
-        head = 0
-        for c in context:
-            head = head << 16 | (0 if c == " " else ord(c))
-        total = model.probability(np.array([head << 16 | c for c in letters], np.uint64)).sum()
-        assert 0.9 < total <= 1.0001
+def plain_kneser_ney(text: str, context: str, letter: str) -> float:
+    """The estimate by its definition, from n-grams held as texts."""
+    padded = "   " + text
+    tables = {4: Counter(padded[i : i + 4] for i in range(len(text)))}
+    for length in (3, 2, 1):
+        tables[length] = Counter(g[1:] for g in tables[length + 1])
+
+    def estimate(length: int, context: str) -> float:
+        if not length:
+            return 1 / (len(tables[1]) + 1)
+        table, shorter = tables[length], estimate(length - 1, context[1:])
+        once, twice = ([*table.values()].count(k) for k in (1, 2))
+        discount = once / (once + 2 * twice) if once and twice else 0.5
+        after = {g: n for g, n in table.items() if g[:-1] == context}
+        if not after:
+            return shorter
+        total = sum(after.values())
+        return max(0, after.get(context + letter, 0) - discount) / total + discount * len(after) / total * shorter
+
+    return estimate(4, context)
+
+
+def code(gram: str) -> int:
+    return sum((0 if c == " " else ord(c)) << 16 * i for i, c in enumerate(reversed(gram)))
+
+
+def test_kneser_ney_probabilities(spark):
+    text = "the cat sat on the mat and that was that and the other thing then sat there"
+    whole, pruned = learned(spark, text).models[0], learned(spark, text, min_share=0.02).models[0]
+    letters = " " + "".join(sorted({*text} - {" "}))
+    for context in ("the", "tha", "zzz", "at ", " th", "n t"):
+        grams = np.array([code(context + c) for c in letters], np.uint64)
+        want = [plain_kneser_ney(text, context, c) for c in letters]
+        assert np.allclose(whole.probability(grams), want)
+        for model in (whole, pruned):  # what pruned n-grams held goes to the shorter ones
+            assert 0.9 < model.probability(grams).sum() <= 1.0001
+    assert len(pruned.grams[4][0]) < len(whole.grams[4][0])
 
 
 def test_quality_of_held_out_documents(spark, documents, data_root):
@@ -162,6 +194,13 @@ def test_long_items_are_found_among_many_short_ones():
         assert [m[0] for m in finder.find(" ".join(text))] == [k]
 
 
+def test_short_items_are_found_as_exact_copies_if_asked_for():
+    items = [(1, "alpha beta"), (2, "gamma delta eps"), (3, "word")]
+    finder = decontaminate.Finder(items, min_words=2)
+    assert sorted(finder.find("x Alpha, beta gamma delta x eps gamma delta eps word")) == [(1, 1, 2, 0), (2, 7, 3, 0)]
+    assert decontaminate.Finder(items).find("alpha beta") == []
+
+
 def test_each_place_of_an_item_is_found():
     rng = random.Random(7)
     item = words(rng, 20)
