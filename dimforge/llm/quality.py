@@ -5,23 +5,28 @@ and stated length. In each round each of them labels the unlabelled documents it
 sure about for the other one to learn from. Both are calibrated on labelled documents
 they haven't learned from, and the calibrated views are combined into one score.
 
-Fitting uses bounded samples (MOST_LABELLED, MOST_UNLABELLED rows); scoring covers every
-document and its whole text.
+Every round scores all unlabelled documents in Spark and takes a bounded number of those
+a view is sure about. The labelled documents to learn from are bounded as well
+(MOST_LABELLED). Whole texts are read.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimforge.llm.tables import stored
+
 TEXT_BINS, SOURCE_BINS, LANG_BINS = 512, 64, 16
-MOST_LABELLED, MOST_UNLABELLED = 10_000, 10_000
+MOST_LABELLED = 10_000
+SURE = "row long, learner int, label int"
 
 
 def text_view(text: str | None) -> np.ndarray:
@@ -92,14 +97,58 @@ class Logistic:
         return 1 / (1 + np.exp(-self.logit(x)))
 
 
-def _sure(p: np.ndarray, free: np.ndarray, confidence: float, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows to label and their labels: the surest of both kinds, in the proportion they occur."""
-    good = np.flatnonzero(free & (p >= confidence))
-    bad = np.flatnonzero(free & (p <= 1 - confidence))
-    good, bad = good[np.argsort(-p[good], kind="stable")], bad[np.argsort(p[bad], kind="stable")]
-    part = most / max(1, len(good) + len(bad))
-    good, bad = good[: int(np.ceil(part * len(good)))], bad[: int(np.ceil(part * len(bad)))]
-    return np.concatenate([good, bad]), np.concatenate([np.ones(len(good)), np.zeros(len(bad))])
+def pack(view: np.ndarray) -> pa.Array:
+    """A view's rows in half precision, as bytes."""
+    return pa.array([row.tobytes() for row in view.astype(np.float16)], pa.binary())
+
+
+def unpack(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.float16).reshape(len(column), -1) if len(column) else np.zeros((0, 1), np.float16)
+
+
+@dataclass
+class Pool:
+    """Unlabelled documents for the views to label for each other.
+
+    features: row (a distinct number), and both views packed as text and record.
+    """
+
+    features: DataFrame
+    confidence: float = 0.97
+    per_round: int = 1000
+    #: (row, learner): what each view has learned from already, at most per_round more a round.
+    given: list[tuple[int, int]] = field(default_factory=list)
+
+    def sure(self, views: tuple[Logistic, Logistic]) -> DataFrame:
+        """(row, learner, label) of all documents that one view is sure about, for the other to learn from."""
+        shared, limit = self.features.sparkSession.sparkContext.broadcast(views), self.confidence
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for teacher, learner in ((0, 1), (1, 0)):
+                    p = shared.value[teacher].probability(unpack(batch.column(1 + teacher)))
+                    at = np.flatnonzero((p >= limit) | (p <= 1 - limit))
+                    kinds = (pa.array(np.full(len(at), learner, np.int32)), pa.array((p[at] >= limit).astype(np.int32)))
+                    yield pa.record_batch([batch.column(0).take(pa.array(at)), *kinds], names=["row", "learner", "label"])
+
+        return self.features.select("row", "text", "record").mapInArrow(run, SURE)
+
+    def lessons(self, views: tuple[Logistic, Logistic]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """New documents and labels for each view: both kinds in the proportion they occur, drawn by hash."""
+        spark = self.features.sparkSession
+        given = spark.createDataFrame(self.given, "row long, learner int")
+        sure = stored(self.sure(views).join(F.broadcast(given), ["row", "learner"], "left_anti"), "sure-labels")
+        found = {(r["learner"], r["label"]): r["count"] for r in sure.groupBy("learner", "label").count().collect()}
+        picks = spark.createDataFrame([], SURE)
+        for (learner, label), n in found.items():
+            total = n + found.get((learner, 1 - label), 0)
+            most = -(-n * self.per_round // max(total, self.per_round))
+            kind = sure.where((F.col("learner") == learner) & (F.col("label") == label))
+            picks = picks.union(kind.orderBy(F.xxhash64("row"), "row").limit(most))
+        chosen = self.features.join(F.broadcast(picks), "row").toArrow().sort_by([("learner", "ascending"), ("row", "ascending")])
+        self.given += zip(chosen["row"].to_pylist(), chosen["learner"].to_pylist(), strict=True)
+        parts = [chosen.filter(pc.equal(chosen["learner"], view)) for view in (0, 1)]
+        return [(unpack(part[name]), part["label"].to_numpy().astype(float)) for part, name in zip(parts, ("text", "record"), strict=True)]
 
 
 @dataclass
@@ -111,25 +160,22 @@ class QualityModel:
     combined: Logistic
 
     @classmethod
-    def cotrain(
-        cls, labelled: tuple[np.ndarray, np.ndarray], y: np.ndarray, pool: tuple[np.ndarray, np.ndarray],
-        rounds: int = 4, confidence: float = 0.97, per_round: int = 1000,
-    ) -> QualityModel:
+    def cotrain(cls, labelled: tuple[np.ndarray, np.ndarray], y: np.ndarray, pool: Pool | None, rounds: int = 4) -> QualityModel:
         held = np.arange(len(y)) % 4 == 3
         x, known = [[v[~held]] for v in labelled], [[y[~held]], [y[~held]]]
-        free = [np.ones(len(pool[0]), bool), np.ones(len(pool[0]), bool)]
-        fit = lambda: tuple(Logistic.fit(np.concatenate(x[v]), np.concatenate(known[v])) for v in (0, 1))
+
+        def fit() -> tuple[Logistic, Logistic]:
+            return tuple(Logistic.fit(np.concatenate(x[v]), np.concatenate(known[v])) for v in (0, 1))
+
         views = fit()
-        for _ in range(rounds if len(pool[0]) else 0):
-            given = 0
-            for teacher, learner in ((0, 1), (1, 0)):
-                rows, labels = _sure(views[teacher].probability(pool[teacher]), free[learner], confidence, per_round)
-                free[learner][rows] = False
-                x[learner].append(pool[learner][rows])
-                known[learner].append(labels)
-                given += len(rows)
-            if not given:
+        for _ in range(rounds if pool else 0):
+            lessons = pool.lessons(views)
+            if not any(len(labels) for _, labels in lessons):
                 break
+            for v, (rows, labels) in enumerate(lessons):
+                if len(labels):
+                    x[v].append(rows)
+                    known[v].append(labels)
             views = fit()
         logits = [views[v].logit(labelled[v][held])[:, None] for v in (0, 1)]
         calibrated = tuple(Logistic.fit(z, y[held], 1.0) for z in logits)
@@ -154,38 +200,33 @@ def _views(columns: list[pa.Array]) -> tuple[np.ndarray, np.ndarray]:
     )
 
 
-def train(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABELLED, most_unlabelled: int = MOST_UNLABELLED) -> QualityModel | None:
-    """Fit on the labelled and unlabelled documents with the smallest hashed ids.
+def train(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABELLED) -> QualityModel | None:
+    """Fit on the labelled documents with the smallest hashed ids, and on all others without their labels.
 
     labels: doc_id, quality (1 good, 0 bad); rows with a null are ignored, and a document
     with both labels counts as bad. None if there is nothing to tell apart.
     """
-    known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("good"))
-    order = (F.xxhash64("doc_id"), F.col("doc_id"))
-    ids = docs.select("doc_id").where("doc_id is not null")
-    some = ids.orderBy(*order).limit(most_unlabelled + most_labelled).join(known, "doc_id", "left_anti").limit(most_unlabelled)
-    known = known.join(ids, "doc_id", "left_semi").orderBy(*order).limit(most_labelled)
-    wanted = known.unionByName(some, allowMissingColumns=True).distinct()
+    known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").cast("int").alias("good"))
+    known = known.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labelled)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                views = (pa.array([row.tobytes() for row in v.astype(np.float16)], pa.binary()) for v in _views(batch.columns[2:]))
-                yield pa.record_batch([*batch.columns[:2], *views], names=["doc_id", "good", "text", "record"])
-
-    rows = docs.select("doc_id", *VIEWS).join(F.broadcast(wanted), "doc_id")  # most_labelled + most_unlabelled ids at most
-    rows = rows.select(F.col("doc_id").cast("long"), F.col("good").cast("int"), F.col("text"), "source", "lang", F.col("n_chars").cast("long"))
-    table = rows.mapInArrow(run, "doc_id long, good int, text binary, record binary").toArrow().sort_by("doc_id")
-    good = table["good"].to_numpy(zero_copy_only=False).astype(float)
-    views = [np.frombuffer(b"".join(table[v].to_pylist()), np.float16).reshape(len(good), -1) if len(good) else np.zeros((0, 1)) for v in ("text", "record")]
-    del table
-    pa.default_memory_pool().release_unused()
-    has = ~np.isnan(good)
-    y = good[has]
-    if min((y > 0).sum(), (y <= 0).sum()) < 8:
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                yield pa.record_batch([*part.columns[:3], *map(pack, _views(part.columns[3:]))], names=["row", "doc_id", "good", "text", "record"])
+
+    rows = docs.select("doc_id", *VIEWS).join(F.broadcast(known), "doc_id", "left")  # most_labelled ids at most
+    rows = rows.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "good", "text", "source", "lang", F.col("n_chars").cast("long"))
+    features = stored(rows.mapInArrow(run, "row long, doc_id long, good int, text binary, record binary"), "quality-views")
+    table = features.where("good is not null").orderBy(F.xxhash64("doc_id"), "row").limit(most_labelled).toArrow().sort_by("doc_id")
+    y = table["good"].to_numpy() > 0
+    if min(y.sum(), (~y).sum()) < 8:
         return None
     mixed = np.random.default_rng(11).permutation(len(y))
-    return QualityModel.cotrain(tuple(v[has][mixed] for v in views), (y[mixed] > 0).astype(float), tuple(v[~has] for v in views))
+    views = tuple(unpack(table[name])[mixed] for name in ("text", "record"))
+    del table
+    pa.default_memory_pool().release_unused()
+    return QualityModel.cotrain(views, y[mixed].astype(float), Pool(features.where("good is null").select("row", "text", "record")))
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -216,7 +257,11 @@ def _scores(model: QualityModel | None, columns: list[pa.Array], threshold: floa
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The documents that the classifier doesn't reject, unchanged; no row is shuffled."""
+    """The documents that the classifier doesn't reject, unchanged; no row is shuffled.
+
+    Scores are those of score_quality: null texts count as empty, repeated rows are judged
+    alike, and all rows are kept if there are too few labels. Other columns are carried along.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(train(docs, labels))
     at = [docs.columns.index(c) for c in VIEWS]
 

@@ -94,16 +94,35 @@ def test_quality_of_held_out_documents(spark, documents, data_root):
     assert scored.count() == documents.count()
 
 
-def test_views_teach_each_other():
+def test_views_teach_each_other(spark):
     rng = np.random.default_rng(0)
     y = rng.random(6000) < 0.5
     views = tuple((y[:, None] * 2.4 + rng.normal(size=(6000, 6)) * 2).astype(np.float32) for _ in range(2))
     pick = lambda s: tuple(v[s] for v in views)
-    few, pool, rest = slice(0, 60), slice(60, 4000), slice(4000, None)
-    taught = quality.QualityModel.cotrain(pick(few), y[few].astype(float), pick(pool), confidence=0.9)
-    alone = quality.QualityModel.cotrain(pick(few), y[few].astype(float), tuple(v[:0] for v in views))
+    few, rest = slice(0, 60), slice(4000, None)
+    rows = list(zip(range(60, 4000), *(quality.pack(v[60:4000]).to_pylist() for v in views)))
+    pool = quality.Pool(spark.createDataFrame(rows, "row long, text binary, record binary"), confidence=0.9, per_round=500)
+    taught = quality.QualityModel.cotrain(pick(few), y[few].astype(float), pool)
+    alone = quality.QualityModel.cotrain(pick(few), y[few].astype(float), None)
     right = lambda m: np.mean((m.score(*pick(rest))[2] > 0.5) == y[rest])
     assert right(taught) > right(alone) - 0.005 and right(taught) > 0.9
+    assert len(set(pool.given)) == len(pool.given) > 1000  # no document twice for one view
+
+
+def test_all_unlabelled_documents_are_scored(spark):
+    """Every document either view is sure about is found, and lessons keep the kinds' proportion."""
+    rng = np.random.default_rng(1)
+    values = rng.normal(size=(5000, 1)).astype(np.float16)
+    rows = [(i, v, v) for i, v in enumerate(quality.pack(values).to_pylist())]
+    pool = quality.Pool(spark.createDataFrame(rows, "row long, text binary, record binary"), confidence=0.7, per_round=100)
+    view = quality.Logistic(np.array([1.0, 0.5]), np.zeros(1), np.ones(1))
+    p = view.probability(values)
+    assert {(r.row, r.learner, r.label) for r in pool.sure((view, view)).collect()} == {
+        (i, v, int(x >= 0.7)) for i, x in enumerate(p) if x >= 0.7 or x <= 0.3 for v in (0, 1)
+    }
+    good, bad = (p >= 0.7).sum(), (p <= 0.3).sum()
+    for x, labels in pool.lessons((view, view)):
+        assert len(x) == len(labels) in (100, 101) and abs(labels.mean() - good / (good + bad)) < 0.02
 
 
 def test_quality_without_usable_labels(spark):
