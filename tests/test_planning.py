@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from dimforge import jobs
 from dimforge.operators.dedup import latest_per_key
 from dimforge.operators.ranking import running_totals
-from dimforge.plans import incremental, planning
+from dimforge.plans import incremental, planning, quarantine
 from dimforge.plans.graph import LAYERS, Warehouse
 from dimforge.plans.refresh import LivingWarehouse, apply_deliveries, bag_changes
+from dimforge.sources.layers import LayerStore
 
 SALES = (
     "transaction_id bigint, customer_id bigint, flavour_id bigint, quantity_liters bigint, transaction_date date, "
@@ -106,6 +107,15 @@ def test_published_and_quarantined_rows_are_all_fact_rows(spark, odd, scratch):
         assert bag_changes(both, fact).select("rows_added", "rows_removed").first() == (0, 0)
 
 
+def test_facts_are_judged_without_moving_their_rows(spark, sf001, scratch):
+    w = Warehouse.from_folder(spark, sf001)
+    facts = {"sales": quarantine.sales_fact(w), "recipes": quarantine.recipe_fact(w)}
+    for name, rows in quarantine.judged_rows(facts, LayerStore(spark, scratch)).items():
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange hashpartitioning" not in plan and "Window" not in plan
+        assert rows.count() == facts[name].rows.count() > 10 * spark.read.parquet(f"{scratch}/repeated/{name}").count() > 0
+
+
 def test_lasting_warehouse_equals_a_full_build_and_resumes(spark, data_root, scratch):
     w = Warehouse.from_folder(spark, f"{data_root}/sf0.001")
     target = LivingWarehouse(spark, scratch)
