@@ -89,11 +89,12 @@ def run_quarterly_totals(
     """Maintain the totals in the state store and rewrite the published table after each micro-batch.
 
     Rewriting the complete result is idempotent, so a micro-batch replayed
-    after a restart publishes the same table again.
+    after a restart publishes the same table again. Each part of the state is
+    updated by a task of its own; only the finished totals meet in one file.
     """
 
     def publish(batch: DataFrame, _epoch: int) -> None:
-        totals_table(batch).coalesce(1).write.mode("overwrite").parquet(output)
+        totals_table(batch).repartition(1).write.mode("overwrite").parquet(output)
 
     writer = (
         quarterly_totals_stream(lines)

@@ -57,3 +57,14 @@ def test_totals_of_an_empty_landing_folder(spark, scratch):
     df = jobs.sales_stream_quarterly_totals(spark, empty)
     assert df.count() == 0
     assert df.columns == ["transaction_country", "transaction_year_quarter", "lines", "liters", "amount"]
+
+
+def test_state_of_the_totals_is_updated_by_many_tasks(spark, sf001, scratch):
+    lines = stream.sales_line_stream(spark, sf001)
+    query = stream.run_quarterly_totals(lines, f"{scratch}/totals", f"{scratch}/checkpoint")
+    query.awaitTermination()
+    status = spark.sparkContext.statusTracker()
+    stages = [s for job in status.getJobIdsForGroup(str(query.runId)) for s in status.getJobInfo(job).stageIds]
+    tasks = [status.getStageInfo(s).numTasks for s in stages]
+    assert max(tasks) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len([f for f in os.listdir(f"{scratch}/totals") if f.endswith(".parquet")]) == 1
