@@ -20,3 +20,8 @@ def surrogate_key(*parts: Column | str, separator: str = "|") -> Column:
             pieces.append(F.lit(separator))
         pieces.append(as_column(part).cast("string"))
     return F.md5(F.concat(*pieces))
+
+
+def key_bytes(key: Column | str) -> Column:
+    """The 16 bytes that a surrogate key spells out: as distinct as the keys, in half the space."""
+    return F.unhex(as_column(key))

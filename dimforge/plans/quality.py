@@ -21,6 +21,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dimforge.functions.keys import key_bytes
 from dimforge.operators.quality import (
     ForeignKey,
     Rule,
@@ -54,6 +55,9 @@ MART_KEYS: tuple[tuple[str, str], ...] = (
     ("fct_recipe_composition", "recipe_key"),
 )
 
+# Those of them that hold surrogate keys.
+HASHED_KEYS = ("flavour_scd_key", "recipe_key")
+
 # Marts that several rules look at; a run over the sources stores them first.
 SHARED_MARTS = ("dim_customers", "dim_providers", "dim_raw_materials", "dim_ingredients", "dim_flavours", "fct_provider_inventory")
 
@@ -186,6 +190,12 @@ def distinct_flavours_rule(n_flavours) -> Rule:
     return distinct_count_rule("distinct_flavours", "dim_flavours", "flavour_id", n_flavours)
 
 
+def keyed_mart(w: Warehouse, mart: str) -> DataFrame:
+    """A mart for its key check, which moves every key once: a surrogate key is given as its bytes."""
+    key, rows = dict(MART_KEYS)[mart], w.table(mart)
+    return rows.withColumn(key, key_bytes(key)) if key in HASHED_KEYS else rows
+
+
 # ------------------------------------------------------- multi-table checks
 
 
@@ -293,7 +303,7 @@ def continuity_check(dim_flavours: DataFrame, *, strict: bool = False) -> DataFr
 
 
 def primary_keys(w: Warehouse) -> DataFrame:
-    return union_reports([primary_key_report(w.table(t), t, k) for t, k in MART_KEYS])
+    return union_reports([primary_key_report(keyed_mart(w, t), t, k) for t, k in MART_KEYS])
 
 
 def foreign_keys(w: Warehouse) -> DataFrame:
@@ -372,7 +382,7 @@ def suite(w: Warehouse, expect: Expectations | None = None) -> DataFrame:
         per_table[t] += rules
     per_table["dim_flavours"].append(distinct_flavours_rule(e.n_flavours))
 
-    reports = [evaluate_rules(w.table(t), rules) for t, rules in per_table.items()]
+    reports = [evaluate_rules(keyed_mart(w, t), rules) for t, rules in per_table.items()]
     orphans = known_orphan_checks(w, e.ingredient_orphans, e.recipe_orphans)
     reports.append(foreign_key_reports(w, foreign_key_checks(w), current_flavour_checks(w), orphans))
     reports.append(one_current_check(w.dim_flavours).drop("first_offenders"))

@@ -14,12 +14,14 @@ def write_table(df: DataFrame, path: str, *, count_rows: bool = True) -> int | N
     """Write ``df`` to ``path`` as Parquet, replacing any previous table there.
 
     The row count is observed while the rows are written, so no second pass
-    over the data is needed. Parent folders are created as needed.
+    over the data is needed. Parent folders are created as needed. Tables are
+    packed with Zstandard: the hashed keys that many of them hold take about
+    half the space that they take with Snappy, which cannot pack them at all.
     """
     if count_rows:
         obs = Observation()
         df = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").parquet(path, compression="zstd")
     if count_rows:
         return int(obs.get["rows"])
     return None

@@ -8,7 +8,9 @@ import os
 from pyspark.sql import functions as F
 
 from dimforge.operators.quality import ForeignKey, evaluate_rules, foreign_key_report, key_rule, primary_key_report, range_rule
-from dimforge.plans.quality import continuity_check, one_current_check, ratio_sum_rule, validity_rules
+from dimforge.plans.graph import Warehouse
+from dimforge.plans.quality import continuity_check, keyed_mart, one_current_check, ratio_sum_rule, validity_rules
+from dimforge.sources.layers import write_table
 
 D = dt.date
 DIM = "flavour_id bigint, flavour_description string, valid_from date, valid_to date, is_current boolean"
@@ -33,6 +35,15 @@ def test_primary_key_fails_on_empty_null_and_repeated(spark):
         assert (fused.observed, fused.passed) == (expected[2], expected[3]), name
 
 
+def test_surrogate_keys_are_stored_and_checked_at_half_their_length(spark, sf001, scratch):
+    w = Warehouse.from_folder(spark, sf001)
+    keys = keyed_mart(w, "dim_recipes").select("recipe_key")
+    assert keys.agg(F.min(F.octet_length("recipe_key")), F.max(F.octet_length("recipe_key"))).first() == (16, 16)
+    assert keys.distinct().count() == w.dim_recipes.select("recipe_key").distinct().count()
+    rows = write_table(w.dim_recipes.select("recipe_key"), f"{scratch}/keys")
+    assert sum(f.stat().st_size for f in os.scandir(f"{scratch}/keys")) < 24 * rows
+
+
 def test_orphans_count_null_keys_and_filtered_parents(spark):
     child = spark.createDataFrame([(1,), (2,), (None,), (3,), (3,)], "fk bigint")
     parent = spark.createDataFrame([(1, True), (2, True), (3, False)], "pk bigint, is_current boolean")
